@@ -59,9 +59,14 @@ def event_time(df: DataFrame, candidates=EVENT_TIME_CANDIDATES, now: Column | No
     return now if now is not None else F.current_timestamp()
 
 
-def event_order(ts: Column, event_id: Column) -> Column:
-    """Sort key of events: latest time wins, NULL times lose, ties go to the larger id."""
-    return F.struct(ts.isNotNull().alias("has_ts"), ts.alias("ts"), event_id.alias("event_id"))
+def event_order(ts: Column, event_id: Column, *tie: Column) -> Column:
+    """Sort key of events: latest time wins, NULL times lose, ties go to the larger id.
+
+    Rows equal in time and id that still differ are ordered by ``tie`` columns
+    (greater value wins, NULL lowest), so the pick never depends on input order.
+    """
+    return F.struct(ts.isNotNull().alias("has_ts"), ts.alias("ts"), event_id.alias("event_id"),
+                    *[c.alias(f"tie{i}") for i, c in enumerate(tie)])
 
 
 def resolve_subsidiary(df: DataFrame) -> Column:

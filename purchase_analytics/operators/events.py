@@ -19,8 +19,8 @@ def last_row_per_key(df: DataFrame, keys: Sequence[str], ts: Column, event_id: C
     one row per input partition.
     """
     payload = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*payload), event_order(ts, event_id)).alias("_row"))
+    order = event_order(ts, event_id, *[F.col(c) for c in payload])
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
