@@ -65,7 +65,8 @@ def read_history(spark: SparkSession, path: str | None) -> DataFrame:
     """
     if path is None or not path_exists(spark, path):
         return empty_history(spark)
-    return spark.read.schema(nullable(SNAPSHOT_SCHEMA)).parquet(path)
+    stored = spark.read.schema(nullable(SNAPSHOT_SCHEMA)).parquet(path)
+    return stored.select(*[f.name for f in SNAPSHOT_SCHEMA.fields])
 
 
 def read_snapshot_partition(spark: SparkSession, path: str, day: str | dt.date) -> DataFrame:
