@@ -155,7 +155,7 @@ def orphan_feed_events(feeds: dict[str, DataFrame], history: DataFrame) -> DataF
                  F.min("transaction_date").alias("first_seen")))
 
 
-def approx_distinct_buyers_by_producer_day(purchase_feed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers_by_producer_day(purchase_feed: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct buyers per producer and landing day (HyperLogLog++)."""
     return (purchase_feed.filter(F.col("buyer_id").isNotNull() & F.col("producer_id").isNotNull())
             .groupBy("transaction_date", "producer_id")

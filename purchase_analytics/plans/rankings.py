@@ -154,7 +154,7 @@ def product_value_conflicts(product_item: DataFrame) -> DataFrame:
 
 
 def approx_distinct_sales_by_producer(purchase: DataFrame, start=PERIOD_2021[0],
-                                      end=PERIOD_2021[1], rsd: float = 0.01) -> DataFrame:
+                                      end=PERIOD_2021[1], rsd: float = 0.02) -> DataFrame:
     """Approximate distinct released purchases per producer (HyperLogLog++, mergeable)."""
     return (released_in_period(purchase, start, end).groupBy("producer_id")
             .agg(F.approx_count_distinct("purchase_id", rsd).cast("long").alias("sales")))

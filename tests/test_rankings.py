@@ -74,3 +74,15 @@ def test_edge_cases(spark):
     assert products[(50, 1)] == (None, None, 2)
     ranks = {r.producer_id: r.revenue_rank for r in R.producer_revenue_rank(purchase, items).collect()}
     assert ranks == {40: 1, 30: 2, 10: 3, 20: 4, 50: 4}
+
+
+def test_approx_distinct_sales_within_bounds(spark, sf001):
+    from tests.oracle import duck_rows
+    got = {r.producer_id: r.sales for r in R.run_approx_distinct_sales_by_producer(spark, sf001).collect()}
+    exact = dict(duck_rows(sf001, """
+        SELECT producer_id, COUNT(DISTINCT purchase_id) FROM purchase
+        WHERE order_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31' AND release_date IS NOT NULL
+        GROUP BY 1"""))
+    assert got.keys() == exact.keys()
+    for key, n in exact.items():
+        assert abs(got[key] - n) <= (1 if n <= 10 else 0.2 * n)
