@@ -30,6 +30,11 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(nullable(TABLE_SCHEMAS[name])).parquet(path)
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table registered in the catalog, by name."""
+    return spark.table(name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
