@@ -15,7 +15,7 @@ from purchase_analytics.functions.scalars import is_paid_status, to_money
 from purchase_analytics.session import new_work_dir
 from purchase_analytics.sources.schemas import TABLE_SCHEMAS, nullable
 from purchase_analytics.sources.tables import path_exists
-from purchase_analytics.streaming.sinks import upsert_partitions
+from purchase_analytics.streaming.sinks import partition_filter, touched_values, upsert_partitions
 
 FEED_TABLES = {"purchases": ("purchase_feed", "event_ts"),
                "items": ("item_feed", "updated_at"),
@@ -66,15 +66,16 @@ def run_source_event_counts_stream(spark: SparkSession, sources: dict[str, str],
     keys_table, summary_table = f"{table}/keys", f"{table}/summary"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         upsert_partitions(batch, keys_table, ["source", "transaction_date", "purchase_id"],
                           "transaction_date")
-        touched = batch.select("transaction_date").distinct()
-        keys = batch.sparkSession.read.parquet(keys_table).join(touched, "transaction_date",
-                                                                 "left_semi")
+        touched = partition_filter("transaction_date", touched_values(batch, "transaction_date"))
+        keys = batch.sparkSession.read.parquet(keys_table).filter(touched)
         summary = keys.groupBy("source", "transaction_date").agg(
             F.sum("rows").alias("events"), F.count("purchase_id").alias("distinct_purchases"))
         upsert_partitions(summary, summary_table, ["source", "transaction_date"],
                           "transaction_date")
+        batch.unpersist()
 
     _run(per_key.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
@@ -102,18 +103,18 @@ def run_dedup_resends_stream(spark: SparkSession, source: str, table: str, check
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.groupBy(*content).agg(F.min("transaction_date").alias("transaction_date"))
-                  .withColumn("event_date", F.to_date("event_ts")))
+                  .withColumn("event_date", F.to_date("event_ts")).persist())
         session = batch.sparkSession
         if path_exists(session, table):
-            dates = firsts.select(F.col("event_date").alias("_day")).distinct()
-            stored = session.read.parquet(table).filter(F.col("batch_id") < batch_id)
-            seen = (stored.join(dates, stored["event_date"].eqNullSafe(dates["_day"]), "left_semi")
+            dates = partition_filter("event_date", touched_values(firsts, "event_date"))
+            seen = (session.read.parquet(table).filter((F.col("batch_id") < batch_id) & dates)
                     .select(*content))
             cond = [firsts[c].eqNullSafe(seen[c]) for c in content]
             firsts = firsts.join(seen, cond, "left_anti")
         (firsts.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(table))
+        firsts.unpersist()
 
     _run(events.writeStream.foreachBatch(emit), checkpoint)
 
@@ -137,7 +138,9 @@ def run_paid_events_stream(spark: SparkSession, source: str, table: str, checkpo
         F.sum(to_money(F.col("purchase_value"))).cast("decimal(28,2)").alias("paid_value"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         upsert_partitions(batch, table, ["transaction_date", "producer_id"], "transaction_date")
+        batch.unpersist()
 
     _run(running.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
