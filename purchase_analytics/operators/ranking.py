@@ -45,27 +45,32 @@ def global_rank(df: DataFrame, value: str, rank_col: str, partitions: int | None
     """Competition rank (1 + number of rows with a strictly greater value) over all rows.
 
     NULL values rank after every number. A window with no partition key would
-    move every row into one task, so the rank is computed in a distributed way
-    instead: range-partition by the value (equal values always land in the same
-    partition), rank within each partition and add the number of rows held by
-    the partitions before it. The per-partition counts are one row per
-    partition, a bounded table that is broadcast back.
+    move every row into one task, so the rank is computed in a distributed way.
+    Rows are first reduced to (value, count) pairs, so a value shared by very
+    many rows (NULL revenue, say) becomes one row. The pairs are range-partitioned
+    by value; each partition learns how many rows lie in the partitions before
+    it from a one-row-per-partition table (a bounded broadcast), and a running
+    sum inside the partition gives every value its rank. The ranks are joined
+    back to the rows on the value (NULL matching NULL).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc_nulls_last()
-    ranged = (df.repartitionByRange(partitions, order)
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (counts.repartitionByRange(partitions, order)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint())
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = ranged.groupBy("_part").agg(F.sum("_n").alias("_rows"))
     offsets = sizes.select(
         "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        F.coalesce(F.sum("_rows").over(Window.orderBy("_part")
+                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    local = Window.partitionBy("_part").orderBy(order)
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.rank().over(local) + F.coalesce(F.col("_offset"), F.lit(0)))
-                        .cast("int"))
-            .drop("_part", "_offset"))
+    before = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (ranged.join(F.broadcast(offsets), "_part")
+             .select(F.col(value).alias("_value"),
+                     (F.col("_offset") + F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1)
+                     .cast("int").alias(rank_col)))
+    return df.join(ranks, df[value].eqNullSafe(ranks["_value"]), "inner").drop("_value")

@@ -144,7 +144,11 @@ def prior_state(history: DataFrame, keys: DataFrame | None, start, mode: str) ->
         rows = history.filter(F.col("snapshot_date") < F.lit(start))
     if keys is not None:
         rows = rows.join(keys, "purchase_id", "left_semi")
-    return latest_version(rows.select(*SNAPSHOT_COLUMNS))
+    # Seeds only lend business fields; their source times are never emitted,
+    # so the three timestamp columns are not even read.
+    latest = latest_version(rows.select("purchase_id", "snapshot_date", *BUSINESS_COLUMNS))
+    return latest.select(*[F.col(c) if c in latest.columns else F.lit(None).cast("timestamp").alias(c)
+                           for c in SNAPSHOT_COLUMNS])
 
 
 def carry_forward(events: DataFrame, seeds: DataFrame, mode: str) -> DataFrame:

@@ -172,6 +172,69 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
             .groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")))
 
 
+def paid_gmv_as_of_series_by_subsidiary(history: DataFrame) -> DataFrame:
+    """Paid GMV per subsidiary over all purchases as they stood on every history date.
+
+    Equal to ``paid_gmv_as_of_by_subsidiary`` evaluated on each snapshot date, but
+    without materialising every purchase on every date: each new version of a
+    purchase contributes its paid GMV to its subsidiary and withdraws the previous
+    version's, and running sums of these changes per subsidiary give the totals.
+    The running window only sees one row per subsidiary and date.
+    """
+    versions = history.dropDuplicates(["purchase_id", "snapshot_date"]).select(
+        "purchase_id", "snapshot_date", F.col("subsidiary").alias("subsidiaria"),
+        F.when(F.col("release_date").isNotNull() & F.coalesce(F.col("is_paid"), F.lit(False)),
+               F.lit(1)).otherwise(F.lit(0)).alias("paid"), "gmv")
+    by_purchase = Window.partitionBy("purchase_id").orderBy("snapshot_date")
+    prev = versions.select("*", *[F.lag(c).over(by_purchase).alias(f"_prev_{c}")
+                                  for c in ("subsidiaria", "paid", "gmv")])
+    signed = [F.struct(F.col("subsidiaria").alias("s"), F.col("paid").alias("n"),
+                       F.when(F.col("paid") == 1, F.col("gmv")).alias("g"), F.lit(1).alias("sign")),
+              F.struct(F.col("_prev_subsidiaria").alias("s"), F.col("_prev_paid").alias("n"),
+                       F.when(F.col("_prev_paid") == 1, F.col("_prev_gmv")).alias("g"),
+                       F.lit(-1).alias("sign"))]
+    deltas = (prev.select("snapshot_date", F.explode(F.array(*signed)).alias("d"))
+              .filter(F.col("d.n") == 1)
+              .select("snapshot_date", F.col("d.s").alias("subsidiaria"),
+                      (F.col("d.sign") * F.col("d.n")).alias("dn"),
+                      (F.col("d.sign") * F.col("d.g")).alias("dg"),
+                      (F.col("d.sign") * F.col("d.g").isNotNull().cast("int")).alias("dk")))
+    daily = deltas.groupBy("subsidiaria", "snapshot_date").agg(
+        F.sum("dn").alias("dn"), F.sum("dg").alias("dg"), F.sum("dk").alias("dk"))
+    running = (Window.partitionBy("subsidiaria").orderBy("snapshot_date")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = daily.select("subsidiaria", "snapshot_date",
+                          F.sum("dn").over(running).alias("purchases"),
+                          F.sum(F.coalesce("dg", F.lit(0))).over(running).alias("_gmv"),
+                          F.sum("dk").over(running).alias("_known"))
+    bounds = history.agg(F.max("snapshot_date").alias("_end"))
+    nxt = F.lead("snapshot_date").over(Window.partitionBy("subsidiaria").orderBy("snapshot_date"))
+    spans = totals.withColumn("_to", F.coalesce(F.date_sub(nxt, 1), bounds.select("_end").scalar()))
+    dates = history.select(F.col("snapshot_date").alias("as_of_date")).distinct()
+    expanded = spans.select("*", F.explode(F.sequence("snapshot_date", "_to")).alias("as_of_date"))
+    return (expanded.join(dates, "as_of_date", "left_semi")
+            .filter(F.col("purchases") > 0)
+            .select("as_of_date", "subsidiaria",
+                    F.when(F.col("_known") > 0, F.col("_gmv")).cast(MONEY).alias("paid_gmv"),
+                    F.col("purchases").cast("long")))
+
+
+def subsidiary_switches(history: DataFrame) -> DataFrame:
+    """Purchases whose subsidiary changed between versions, with first and last value."""
+    rows = (history.filter(F.col("subsidiary").isNotNull())
+            .dropDuplicates(["purchase_id", "snapshot_date"])
+            .select("purchase_id", "snapshot_date", "subsidiary"))
+    w = Window.partitionBy("purchase_id").orderBy("snapshot_date")
+    marked = rows.withColumn("_prev", F.lag("subsidiary").over(w))
+    switched = F.col("_prev").isNotNull() & (F.col("_prev") != F.col("subsidiary"))
+    return (marked.groupBy("purchase_id")
+            .agg(F.min_by("subsidiary", "snapshot_date").alias("first_subsidiary"),
+                 F.max_by("subsidiary", "snapshot_date").alias("last_subsidiary"),
+                 F.count_if(switched).alias("switches"),
+                 F.min(F.when(switched, F.col("snapshot_date"))).alias("first_switch_on"))
+            .filter(F.col("switches") > 0))
+
+
 # GMV fact ---------------------------------------------------------------------
 
 def fact_gmv_series(fact: DataFrame) -> DataFrame:
@@ -284,6 +347,14 @@ def run_status_transition_counts(spark, tables):
     return status_transition_counts(_history(spark, tables))
 
 
+def run_paid_gmv_as_of_series_by_subsidiary(spark, tables):
+    return paid_gmv_as_of_series_by_subsidiary(_history(spark, tables))
+
+
+def run_subsidiary_switches(spark, tables):
+    return subsidiary_switches(_history(spark, tables))
+
+
 def run_fact_gmv_by_day(spark, tables):
     return fact_gmv_by_day(_fact(spark, tables), FACT_DAY)
 
@@ -447,3 +518,16 @@ SELECT COALESCE(h.transaction_date, f.transaction_date) AS transaction_date,
 FROM h FULL OUTER JOIN f ON h.transaction_date = f.transaction_date
                         AND h.subsidiaria IS NOT DISTINCT FROM f.subsidiaria
 """
+
+SUBSIDIARY_SWITCHES_SQL = """
+WITH r AS (SELECT DISTINCT purchase_id, snapshot_date, subsidiary FROM consolidated_purchase_daily
+           WHERE subsidiary IS NOT NULL),
+l AS (SELECT *, LAG(subsidiary) OVER (PARTITION BY purchase_id ORDER BY snapshot_date) AS prev
+      FROM r)
+SELECT purchase_id, arg_min(subsidiary, snapshot_date) AS first_subsidiary,
+       arg_max(subsidiary, snapshot_date) AS last_subsidiary,
+       COUNT(*) FILTER (WHERE prev IS NOT NULL AND prev <> subsidiary) AS switches,
+       MIN(snapshot_date) FILTER (WHERE prev IS NOT NULL AND prev <> subsidiary) AS first_switch_on
+FROM l GROUP BY purchase_id
+HAVING COUNT(*) FILTER (WHERE prev IS NOT NULL AND prev <> subsidiary) > 0
+"""

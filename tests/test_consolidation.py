@@ -252,3 +252,32 @@ def test_unreadable_history_is_an_error(spark, sf0001):
     feeds = [f"{sf0001}/{n}.parquet" for n in ("purchase_feed", "item_feed", "extra_info_feed")]
     with pytest.raises(Exception):
         C.consolidate_day(spark, *feeds, broken, os.path.join(work, "out"), C.FIRST_DAY)
+
+
+# The six history rows the golden scenario must produce in ``changes`` mode, in the
+# semicolon CSV dialect of the history export.
+GOLDEN_CSV = """\
+55;20/01/2023;B001;P010;20/01/2023;20/01/2023;PAID;true;NATIONAL;100.00;2023-01-20T10:05:00Z;2023-01-20T10:10:00Z;2023-01-23T08:00:00Z
+55;05/02/2023;B002;P010;20/01/2023;20/01/2023;PAID;true;NATIONAL;100.00;2023-02-05T09:15:00Z;;
+55;15/07/2023;B002;P010;20/01/2023;20/01/2023;PAID;true;NATIONAL;80.00;2023-07-15T16:30:00Z;;
+56;20/01/2023;B010;P020;20/01/2023;;PENDING;false;;150.00;2023-01-20T11:20:00Z;2023-01-25T07:00:00Z;2023-01-26T12:00:00Z
+56;26/01/2023;B010;P020;20/01/2023;;PENDING;false;INTERNATIONAL;150.00;;2023-01-25T07:00:00Z;2023-01-26T12:00:00Z
+57;21/01/2023;B050;P030;21/01/2023;22/01/2023;APPROVED;true;NATIONAL;200.00;2023-01-21T14:00:00Z;2023-01-21T14:05:00Z;2023-01-23T09:00:00Z
+"""
+
+
+def test_golden_scenario_exports_the_example_rows(spark, tmp_path):
+    import glob
+
+    from purchase_analytics.sources.snapshot_csv import write_csv
+    p, i, e = golden(spark)
+    history = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    rows = C.consolidate(p, i, e, history, _d("01-20"), _d("07-15"))
+    path = str(tmp_path / "csv")
+    write_csv(rows, path)
+    lines = []
+    for part in glob.glob(os.path.join(path, "*.csv")):
+        body = open(part, encoding="utf-8-sig").read().splitlines()
+        assert body[0] == ";".join(SNAPSHOT_COLUMNS)
+        lines += body[1:]
+    assert sorted(lines) == sorted(GOLDEN_CSV.splitlines())

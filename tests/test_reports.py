@@ -6,7 +6,7 @@ import pytest
 
 from purchase_analytics.plans import quality as Q
 from purchase_analytics.plans import reports as RP
-from tests.oracle import assert_same, duck_rows
+from tests.oracle import assert_same, duck_rows, normalize, spark_rows
 
 CASES = [
     (RP.run_current_purchase_state, RP.CURRENT_PURCHASE_STATE_SQL),
@@ -54,3 +54,21 @@ def test_approx_quantiles_within_rank_bounds(spark, sf001):
             hi = sum(v <= est for v in values)
             target = p * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_as_of_series_equals_as_of_on_every_date(spark, sf0001):
+    from purchase_analytics.sources.tables import read_table
+    got = normalize(spark_rows(RP.run_paid_gmv_as_of_series_by_subsidiary(spark, sf0001)))
+    dates = [d for (d,) in duck_rows(sf0001, "SELECT DISTINCT snapshot_date FROM consolidated_purchase_daily")]
+    want = []
+    for d in dates:
+        sql = RP.PAID_GMV_AS_OF_BY_SUBSIDIARY_SQL.replace("2023-03-31", d.isoformat())
+        want += duck_rows(sf0001, sql)
+    assert got == normalize(want)
+    assert read_table(spark, sf0001, "consolidated_purchase_daily").count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_subsidiary_switches(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(RP.run_subsidiary_switches(spark, tables), tables, RP.SUBSIDIARY_SWITCHES_SQL)
