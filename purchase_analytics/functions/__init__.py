@@ -2,5 +2,5 @@
 
 from purchase_analytics.functions.scalars import (
     PAID_STATUSES, end_of_day_ts, event_order, event_time, is_paid_status, parses_as_money,
-    resolve_subsidiary, to_money,
+    resolve_subsidiary, to_money, utc_date, utc_iso_seconds,
 )

@@ -44,6 +44,29 @@ def end_of_day_ts(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400 + 86399)
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def utc_iso_seconds(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC, truncated to the second.
+
+    Built from the epoch value rather than a session-zone rendering, so the text
+    does not depend on the session time zone.
+    """
+    secs = F.floor(F.unix_micros(ts) / 1_000_000)
+    day = F.floor(secs / 86400)
+    sod = secs - day * 86400
+
+    def two(x):
+        return F.lpad(x.cast("long").cast("string"), 2, "0")
+
+    return F.concat(F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"), F.lit("T"),
+                    two(F.floor(sod / 3600)), F.lit(":"), two(F.floor((sod % 3600) / 60)),
+                    F.lit(":"), two(sod % 60), F.lit("Z"))
+
+
 def event_time(df: DataFrame, candidates=EVENT_TIME_CANDIDATES, now: Column | None = None) -> Column:
     """The event time of a feed: its first existing time column.
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_analytics.functions.scalars import end_of_day_ts, is_paid_status, to_money
+from purchase_analytics.functions.scalars import end_of_day_ts, is_paid_status, to_money, utc_date
 from purchase_analytics.operators.events import drop_resent, last_row_per_key
 from purchase_analytics.session import new_work_dir
 from purchase_analytics.sources.tables import filter_landing_day, read_table
@@ -134,7 +134,7 @@ def feed_volume_latency_by_day(feeds: dict[str, DataFrame]) -> DataFrame:
 def late_event_report(feeds: dict[str, DataFrame], min_days: int = 2) -> DataFrame:
     """Rows landing ``min_days`` or more days after the UTC date of their event time."""
     events = tagged_events(feeds).filter(F.col("event_time").isNotNull())
-    days_late = F.datediff(F.col("transaction_date"), F.to_date(F.col("event_time")))
+    days_late = F.datediff(F.col("transaction_date"), utc_date(F.col("event_time")))
     return (events.withColumn("days_late", days_late).filter(F.col("days_late") >= min_days)
             .groupBy("source", "transaction_date")
             .agg(F.count(F.lit(1)).alias("late_rows"),

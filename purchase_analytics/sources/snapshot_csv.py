@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from purchase_analytics.functions.scalars import utc_iso_seconds
 from purchase_analytics.sources.schemas import SNAPSHOT_SCHEMA
 
 SEPARATOR = ";"
@@ -38,7 +39,7 @@ def _field(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         text = F.date_format(c, DATE_FORMAT)
     elif isinstance(dtype, T.TimestampType):
-        text = F.date_format(c, TIMESTAMP_FORMAT)
+        text = utc_iso_seconds(c)
     elif isinstance(dtype, T.BooleanType):
         text = F.lower(c.cast("string"))
     elif isinstance(dtype, T.StringType):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_analytics.functions.scalars import is_paid_status, to_money
+from purchase_analytics.functions.scalars import is_paid_status, to_money, utc_date
 from purchase_analytics.session import new_work_dir
 from purchase_analytics.sources.schemas import TABLE_SCHEMAS, nullable
 from purchase_analytics.sources.tables import path_exists
@@ -103,7 +103,7 @@ def run_dedup_resends_stream(spark: SparkSession, source: str, table: str, check
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.groupBy(*content).agg(F.min("transaction_date").alias("transaction_date"))
-                  .withColumn("event_date", F.to_date("event_ts")).persist())
+                  .withColumn("event_date", utc_date(F.col("event_ts"))).persist())
         session = batch.sparkSession
         if path_exists(session, table):
             dates = partition_filter("event_date", touched_values(firsts, "event_date"))
