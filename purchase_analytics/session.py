@@ -41,20 +41,21 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. On a cluster that setting must name
-    shared storage, so an unset value is an error there. In local mode (tests,
-    a laptop) an unset value is filled with a fresh local folder.
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context). On a cluster it must name shared storage, so an unset value
+    is an error there. In local mode (tests, a laptop) an unset value is
+    replaced by a fresh local folder for this context.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(for example an object-store or HDFS folder)")
         root = tempfile.mkdtemp(prefix="purchase-analytics-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import time
 
 import pytest
@@ -24,7 +23,6 @@ def spark():
     session = build_session("local[*]", "purchase-analytics-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="pa-tests-ckpt-"),
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
