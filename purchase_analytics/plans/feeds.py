@@ -198,51 +198,63 @@ def run_purchase_feed_day(spark: SparkSession, tables: str, day=FEED_DAY) -> Dat
 
 
 def run_normalized_purchase_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Every purchase event with typed time, payment flag and money value."""
     return normalized_purchase_events(read_table(spark, tables, "purchase_feed"))
 
 
 def run_last_purchase_event_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Last whole purchase event per purchase and landing day."""
     return last_purchase_event_per_day(read_table(spark, tables, "purchase_feed"))
 
 
 def run_latest_item_time_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Newest item time per purchase and landing day."""
     return latest_item_time_per_day(read_table(spark, tables, "item_feed"))
 
 
 def run_subsidiary_per_purchase_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Subsidiary of the last extra-info event per purchase and landing day."""
     return subsidiary_per_purchase_day(read_table(spark, tables, "extra_info_feed"))
 
 
 def run_touched_purchases_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases each landing day touches, with the feeds that touched them."""
     return touched_purchases_per_day(read_feeds(spark, tables))
 
 
 def run_source_event_counts_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-feed daily volumes as a daily run logs them."""
     return source_event_counts_per_day(read_feeds(spark, tables))
 
 
 def run_paid_status_mapping(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw statuses with their payment flag and frequency."""
     return paid_status_mapping(read_table(spark, tables, "purchase_feed"))
 
 
 def run_drop_resent_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The purchase feed without identical resends."""
     return drop_resent_events(read_table(spark, tables, "purchase_feed"))
 
 
 def run_feed_volume_latency_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Volume, missing values and latency per feed and landing day."""
     return feed_volume_latency_by_day(read_feeds(spark, tables))
 
 
 def run_late_event_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Events landing two or more days late, per feed and landing day."""
     return late_event_report(read_feeds(spark, tables))
 
 
 def run_orphan_feed_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases seen only in the item or extra-info feeds."""
     return orphan_feed_events(read_feeds(spark, tables),
                               read_table(spark, tables, "consolidated_purchase_daily"))
 
 
 def run_approx_distinct_buyers_by_producer_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct buyers per producer and landing day."""
     return approx_distinct_buyers_by_producer_day(read_table(spark, tables, "purchase_feed"))
 
 

@@ -86,23 +86,27 @@ def approx_gmv_quantiles_by_subsidiary(fact: DataFrame, accuracy: int = 10000) -
 
 # Jobs over a folder of tables -------------------------------------------------
 
-def _history(spark, tables):
+def _history(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "consolidated_purchase_daily")
 
 
 def run_duplicate_snapshot_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchase and date pairs stored more than once."""
     return duplicate_snapshot_keys(_history(spark, tables))
 
 
 def run_gmv_outlier_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """History rows beyond the GMV quartile fences."""
     return gmv_outlier_rows(_history(spark, tables))
 
 
 def run_snapshot_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality counts per history date."""
     return snapshot_quality_report(_history(spark, tables))
 
 
 def run_approx_gmv_quantiles_by_subsidiary(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate GMV fact median and 90th percentile per subsidiary."""
     return approx_gmv_quantiles_by_subsidiary(read_table(spark, tables, "fact_historic_gmv"))
 
 

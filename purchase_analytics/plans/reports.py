@@ -291,83 +291,103 @@ def _fact(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "fact_historic_gmv")
 
 
-def run_current_purchase_state(spark, tables):
+def run_current_purchase_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest version of every purchase."""
     return current_state(_history(spark, tables))
 
 
-def run_latest_partition_rows(spark, tables):
+def run_latest_partition_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """All rows of the newest partition."""
     return latest_partition_rows(_history(spark, tables))
 
 
-def run_purchase_state_as_of(spark, tables):
+def run_purchase_state_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Every purchase as it stood on the as-of day."""
     return state_as_of(_history(spark, tables), AS_OF_DAY)
 
 
-def run_paid_gmv_as_of_by_subsidiary(spark, tables):
+def run_paid_gmv_as_of_by_subsidiary(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid GMV per subsidiary as of the report day."""
     return paid_gmv_as_of_by_subsidiary(_history(spark, tables), REPORT_DAY)
 
 
-def run_max_snapshot_date(spark, tables):
+def run_max_snapshot_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Newest partition date and number of dates."""
     return max_snapshot_date(_history(spark, tables))
 
 
-def run_daily_gmv_by_subsidiary(spark, tables):
+def run_daily_gmv_by_subsidiary(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid GMV per subsidiary in the report day's partition."""
     return daily_gmv_by_subsidiary(_history(spark, tables), REPORT_DAY)
 
 
-def run_daily_gmv_series_by_subsidiary(spark, tables):
+def run_daily_gmv_series_by_subsidiary(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid GMV per subsidiary for every partition date."""
     return gmv_series(_history(spark, tables))
 
 
-def run_top_producers_by_paid_gmv_as_of(spark, tables):
+def run_top_producers_by_paid_gmv_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Top 50 producers by paid GMV as of the report day."""
     return top_producers_by_paid_gmv_as_of(_history(spark, tables), REPORT_DAY)
 
 
-def run_paid_gmv_by_order_month(spark, tables):
+def run_paid_gmv_by_order_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid GMV of the current state per order month and subsidiary."""
     return paid_gmv_by_order_month(_history(spark, tables))
 
 
-def run_days_to_release_by_producer(spark, tables):
+def run_days_to_release_by_producer(spark: SparkSession, tables: str) -> DataFrame:
+    """Order-to-release days of the current state per producer."""
     return days_to_release_by_producer(_history(spark, tables))
 
 
-def run_refund_rate_by_producer(spark, tables):
+def run_refund_rate_by_producer(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of refunded or charged-back purchases per producer."""
     return refund_rate_by_producer(_history(spark, tables))
 
 
-def run_purchase_state_changes(spark, tables):
+def run_purchase_state_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases new or changed between the two comparison dates."""
     return purchase_state_changes(_history(spark, tables))
 
 
-def run_buyer_changes(spark, tables):
+def run_buyer_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases whose buyer changed."""
     return buyer_changes(_history(spark, tables))
 
 
-def run_status_transition_counts(spark, tables):
+def run_status_transition_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of raw status transitions between versions."""
     return status_transition_counts(_history(spark, tables))
 
 
-def run_paid_gmv_as_of_series_by_subsidiary(spark, tables):
+def run_paid_gmv_as_of_series_by_subsidiary(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid GMV per subsidiary as of every history date."""
     return paid_gmv_as_of_series_by_subsidiary(_history(spark, tables))
 
 
-def run_subsidiary_switches(spark, tables):
+def run_subsidiary_switches(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases whose subsidiary changed."""
     return subsidiary_switches(_history(spark, tables))
 
 
-def run_fact_gmv_by_day(spark, tables):
+def run_fact_gmv_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """GMV fact per subsidiary for the fact day."""
     return fact_gmv_by_day(_fact(spark, tables), FACT_DAY)
 
 
-def run_fact_gmv_series(spark, tables):
+def run_fact_gmv_series(spark: SparkSession, tables: str) -> DataFrame:
+    """GMV fact per subsidiary for every date."""
     return fact_gmv_series(_fact(spark, tables))
 
 
-def run_fact_gmv_rolling_7d(spark, tables):
+def run_fact_gmv_rolling_7d(spark: SparkSession, tables: str) -> DataFrame:
+    """Seven-day rolling GMV fact per subsidiary."""
     return fact_gmv_rolling_7d(_fact(spark, tables))
 
 
-def run_gmv_reconciliation_by_day(spark, tables):
+def run_gmv_reconciliation_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """History paid GMV against the GMV fact per day and subsidiary."""
     return gmv_reconciliation_by_day(_history(spark, tables), _fact(spark, tables))
 
 
