@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from purchase_analytics.functions.scalars import (event_order, event_time, is_paid_status,
                                                   resolve_subsidiary, to_money)
 from purchase_analytics.plans.reports import latest_version
-from purchase_analytics.session import new_work_dir
+from purchase_analytics.session import checkpoint_root, new_work_dir
 from purchase_analytics.sources.history_store import write_history
 from purchase_analytics.sources.schemas import (BUSINESS_COLUMNS, SNAPSHOT_COLUMNS,
                                                 SNAPSHOT_SCHEMA, SOURCE_TS_COLUMNS)
@@ -133,9 +133,16 @@ def prior_state(history: DataFrame, keys: DataFrame | None, start, mode: str) ->
     """Each purchase's state from before ``start``: the seed rows of the fill.
 
     ``changes`` and ``full`` take the purchase's latest row dated before
-    ``start``; ``adjacent`` only a row dated exactly the day before. For sparse
-    modes the history is first semi-joined to the purchases the range touches,
-    so only their rows are ranked.
+    ``start``; ``adjacent`` only a row dated exactly the day before.
+
+    For ``changes`` the lookup runs in two steps so the wide history columns
+    are read only where needed: first the two key columns of the earlier
+    partitions are semi-joined to the purchases the range touches and reduced
+    to each purchase's prior date; then only the partitions holding one of
+    those dates (a list bounded by the number of days) are read in full and
+    matched on (purchase, date). Purchases are mostly touched soon after they
+    are created, so a daily run reads recent partitions rather than the whole
+    history.
     """
     start = as_date(start)
     if mode == "adjacent":
@@ -144,6 +151,14 @@ def prior_state(history: DataFrame, keys: DataFrame | None, start, mode: str) ->
         rows = history.filter(F.col("snapshot_date") < F.lit(start))
     if keys is not None:
         rows = rows.join(keys, "purchase_id", "left_semi")
+    if keys is not None and mode == "changes":
+        checkpoint_root(history.sparkSession)
+        prior_dates = (rows.select("purchase_id", "snapshot_date").groupBy("purchase_id")
+                       .agg(F.max("snapshot_date").alias("snapshot_date"))
+                       .checkpoint())
+        needed = [r[0] for r in prior_dates.select("snapshot_date").distinct().collect()]
+        rows = (rows.filter(F.col("snapshot_date").isin(needed))
+                .join(prior_dates, ["purchase_id", "snapshot_date"], "left_semi"))
     # Seeds only lend business fields; their source times are never emitted,
     # so the three timestamp columns are not even read.
     latest = latest_version(rows.select("purchase_id", "snapshot_date", *BUSINESS_COLUMNS))
