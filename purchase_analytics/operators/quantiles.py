@@ -23,11 +23,11 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     value = F.col(column)
     counts = df.filter(value.isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = (counts.repartitionByRange(partitions, value)
+    split = (counts.repartitionByRange(partitions, value) if partitions
+             else counts.repartitionByRange(value))
+    ranged = (split
               .withColumn("_part", F.spark_partition_id())
               .checkpoint())
     sizes = ranged.groupBy("_part").agg(F.sum("_n").alias("_part_n"))

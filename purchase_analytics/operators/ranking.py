@@ -55,11 +55,11 @@ def global_rank(df: DataFrame, value: str, rank_col: str, partitions: int | None
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc_nulls_last()
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = (counts.repartitionByRange(partitions, order)
+    split = (counts.repartitionByRange(partitions, order) if partitions
+             else counts.repartitionByRange(order))
+    ranged = (split
               .withColumn("_part", F.spark_partition_id())
               .checkpoint())
     sizes = ranged.groupBy("_part").agg(F.sum("_n").alias("_rows"))

@@ -85,6 +85,7 @@ def _t(s):
 
 
 def golden(spark):
+    """Three made-up purchases whose events reproduce the documented example rows."""
     purchases = spark.createDataFrame([
         (1, "55", _d("01-20"), _t("01-20 10:05"), "B001", "P010", _d("01-20"), _d("01-20"), "PAID", "100.00"),
         (2, "55", _d("02-05"), _t("02-05 09:15"), "B002", None, None, None, None, None),
@@ -247,6 +248,7 @@ def test_unreadable_history_is_an_error(spark, sf0001):
     work = tempfile.mkdtemp(prefix="pa-corrupt-")
     broken = os.path.join(work, "history")
     os.makedirs(os.path.join(broken, "snapshot_date=2023-03-01"))
+    # A deliberately corrupt data file, made up for the test.
     with open(os.path.join(broken, "snapshot_date=2023-03-01", "part-0.parquet"), "wb") as fh:
         fh.write(b"made up for the test: not a parquet file")
     feeds = [f"{sf0001}/{n}.parquet" for n in ("purchase_feed", "item_feed", "extra_info_feed")]
@@ -281,3 +283,44 @@ def test_golden_scenario_exports_the_example_rows(spark, tmp_path):
         assert body[0] == ";".join(SNAPSHOT_COLUMNS)
         lines += body[1:]
     assert sorted(lines) == sorted(GOLDEN_CSV.splitlines())
+
+
+def test_forward_fill_share_matches_day_values(spark, sf0001):
+    """Carried values recounted from the rebuilt rows and each day's own last events."""
+    got = normalize(spark_rows(C.run_forward_fill_share_by_day(spark, sf0001)))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf0001}/{name}.parquet')")
+    rebuilt = day_by_day(sf0001, "changes", C.FIRST_DAY, C.LAST_DAY)
+    con.execute("CREATE TABLE rebuilt (" + ", ".join(
+        f"{f.name} {'VARCHAR' if f.dataType.simpleString() == 'string' else f.dataType.simpleString().upper()}"
+        for f in SNAPSHOT_SCHEMA.fields) + ")")
+    con.executemany("INSERT INTO rebuilt VALUES (" + ", ".join("?" * 13) + ")", rebuilt)
+    fields = ["buyer_id", "producer_id", "order_date", "release_date", "status", "is_paid",
+              "subsidiary", "gmv"]
+    raw = {"buyer_id": "p.buyer_id", "producer_id": "p.producer_id", "order_date": "p.order_date",
+           "release_date": "p.release_date", "status": "p.status",
+           "is_paid": "upper(p.status) IN ('PAID','PAGO','APPROVED','APROVADO','SETTLED','LIQUIDADO')",
+           "subsidiary": "e.subsidiaria",
+           "gmv": "CASE WHEN regexp_full_match(trim(p.purchase_value), '[+-]?[0-9]+([.][0-9]+)?') "
+                  "THEN TRY_CAST(trim(p.purchase_value) AS DECIMAL(18,2)) END"}
+    filled = " + ".join(f"(r.{f} IS NOT NULL)::INT" for f in fields)
+    carried = " + ".join(f"(r.{f} IS NOT NULL AND ({raw[f]}) IS NULL)::INT" for f in fields)
+    want = con.execute(f"""
+        WITH p AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY purchase_id, transaction_date
+                     ORDER BY event_ts DESC NULLS LAST, event_id DESC, buyer_id DESC NULLS LAST,
+                              producer_id DESC NULLS LAST, order_date DESC NULLS LAST,
+                              release_date DESC NULLS LAST, status DESC NULLS LAST,
+                              purchase_value DESC NULLS LAST) AS rn
+                   FROM purchase_feed WHERE purchase_id IS NOT NULL) WHERE rn = 1),
+             e AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY purchase_id, transaction_date
+                     ORDER BY ingestion_ts DESC NULLS LAST, event_id DESC, subsidiaria DESC NULLS LAST) AS rn
+                   FROM extra_info_feed WHERE purchase_id IS NOT NULL) WHERE rn = 1)
+        SELECT r.snapshot_date, COUNT(*), SUM({filled}), SUM({carried}),
+               CASE WHEN SUM({filled}) > 0 THEN SUM({carried}) / SUM({filled}) END
+        FROM rebuilt r
+        LEFT JOIN p ON p.purchase_id = r.purchase_id AND p.transaction_date = r.snapshot_date
+        LEFT JOIN e ON e.purchase_id = r.purchase_id AND e.transaction_date = r.snapshot_date
+        GROUP BY r.snapshot_date""").fetchall()
+    assert got == normalize(want)
