@@ -175,14 +175,28 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
 def paid_gmv_as_of_series_by_subsidiary(history: DataFrame) -> DataFrame:
     """Paid GMV per subsidiary over all purchases as they stood on every history date.
 
-    Equal to ``paid_gmv_as_of_by_subsidiary`` evaluated on each snapshot date, but
-    without materialising every purchase on every date: each new version of a
-    purchase contributes its paid GMV to its subsidiary and withdraws the previous
-    version's, and running sums of these changes per subsidiary give the totals.
-    The running window only sees one row per subsidiary and date.
+    Equal to ``paid_gmv_as_of_by_subsidiary`` evaluated on each snapshot date.
+    """
+    return _paid_gmv_as_of_series(history, "subsidiary", "subsidiaria")
+
+
+def producer_gmv_series_as_of(history: DataFrame) -> DataFrame:
+    """Paid GMV and paid purchases per producer over all purchases as they stood on every
+    history date: the per-producer counterpart of the subsidiary series."""
+    return _paid_gmv_as_of_series(history, "producer_id", "producer_id")
+
+
+def _paid_gmv_as_of_series(history: DataFrame, group: str, name: str) -> DataFrame:
+    """Paid GMV per ``group`` over every purchase's state as of each history date.
+
+    Every purchase is not materialised on every date: each new version of a
+    purchase contributes its paid GMV to its group and withdraws the previous
+    version's, and running sums of these changes per group give the totals. The
+    running window only sees one row per group and date; a hot group is reduced
+    by the partial aggregation before its shuffle.
     """
     versions = history.dropDuplicates(["purchase_id", "snapshot_date"]).select(
-        "purchase_id", "snapshot_date", F.col("subsidiary").alias("subsidiaria"),
+        "purchase_id", "snapshot_date", F.col(group).alias("subsidiaria"),
         F.when(F.col("release_date").isNotNull() & F.coalesce(F.col("is_paid"), F.lit(False)),
                F.lit(1)).otherwise(F.lit(0)).alias("paid"), "gmv")
     by_purchase = Window.partitionBy("purchase_id").orderBy("snapshot_date")
@@ -214,11 +228,52 @@ def paid_gmv_as_of_series_by_subsidiary(history: DataFrame) -> DataFrame:
     expanded = spans.select("*", F.explode(F.sequence("snapshot_date", "_to")).alias("as_of_date"))
     return (expanded.join(dates, "as_of_date", "left_semi")
             .filter(F.col("purchases") > 0)
-            .select("as_of_date", "subsidiaria",
+            .select("as_of_date", F.col("subsidiaria").alias(name),
                     F.when(F.col("_known") > 0, F.col("_gmv")).cast(MONEY).alias("paid_gmv"),
                     F.col("purchases").cast("long")))
 
 
+def payment_lag_by_day(history: DataFrame, quantiles=(0.5, 0.9)) -> DataFrame:
+    """Per landing day, the purchases whose release date first appeared that day and
+    how many days they took from order to release.
+
+    A purchase's first released version is its earliest history row with a release
+    date. Lags are whole days (release date minus order date); a purchase without
+    an order date counts as released but adds no lag. Quantiles are exact and
+    discrete (the smallest lag whose cumulative share reaches q): lags are first
+    counted per day and lag value, so only that small histogram is ordered, and no
+    day's purchases are gathered in one task.
+    """
+    released = (history.filter(F.col("release_date").isNotNull())
+                .select("purchase_id", "snapshot_date", "order_date", "release_date"))
+    first = (released.groupBy("purchase_id")
+             .agg(F.min_by(F.struct("snapshot_date", "order_date", "release_date"),
+                           "snapshot_date").alias("v"))
+             .select(F.col("v.snapshot_date").alias("landing_date"),
+                     F.datediff("v.release_date", "v.order_date").alias("lag")))
+    counts = first.groupBy("landing_date", "lag").agg(F.count(F.lit(1)).alias("k"))
+    day = Window.partitionBy("landing_date")
+    cumulative = (Window.partitionBy("landing_date").orderBy("lag")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = F.when(F.col("lag").isNotNull(), F.col("k")).otherwise(F.lit(0))
+    hist = counts.select("landing_date", "lag", "k",
+                         F.sum(known).over(cumulative).alias("cum"),
+                         F.sum(known).over(day).alias("n"))
+    stats = [F.sum("k").alias("purchases_released"),
+             F.sum(F.when(F.col("lag").isNotNull(), F.col("k"))).alias("with_order_date"),
+             F.try_divide(F.sum(F.col("lag") * F.col("k")), F.sum(known)).alias("avg_days"),
+             F.min("lag").alias("min_days"),
+             F.max("lag").alias("max_days")]
+    for q in quantiles:
+        pct = int(round(q * 100))
+        reached = F.col("lag").isNotNull() & (F.col("cum") * 100 >= F.col("n") * pct)
+        stats.append(F.min(F.when(reached, F.col("lag"))).alias(f"p{pct}_days"))
+    return hist.groupBy("landing_date").agg(*stats).select(
+        "landing_date", "purchases_released", F.coalesce("with_order_date", F.lit(0)).alias(
+            "with_order_date"), "avg_days", "min_days", *[f"p{int(round(q * 100))}_days"
+                                                         for q in quantiles], "max_days")
+
+
 def subsidiary_switches(history: DataFrame) -> DataFrame:
     """Purchases whose subsidiary changed between versions, with first and last value."""
     rows = (history.filter(F.col("subsidiary").isNotNull())
@@ -366,6 +421,16 @@ def run_paid_gmv_as_of_series_by_subsidiary(spark: SparkSession, tables: str) ->
     return paid_gmv_as_of_series_by_subsidiary(_history(spark, tables))
 
 
+def run_producer_gmv_series_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid GMV per producer as of every history date."""
+    return producer_gmv_series_as_of(_history(spark, tables))
+
+
+def run_payment_lag_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """First releases per landing day and their order-to-release lag."""
+    return payment_lag_by_day(_history(spark, tables))
+
+
 def run_subsidiary_switches(spark: SparkSession, tables: str) -> DataFrame:
     """Purchases whose subsidiary changed."""
     return subsidiary_switches(_history(spark, tables))
@@ -551,3 +616,27 @@ SELECT purchase_id, arg_min(subsidiary, snapshot_date) AS first_subsidiary,
 FROM l GROUP BY purchase_id
 HAVING COUNT(*) FILTER (WHERE prev IS NOT NULL AND prev <> subsidiary) > 0
 """
+
+_AS_OF_EVERY_DATE_SQL = """
+  SELECT d.as_of_date, h.* FROM (SELECT DISTINCT snapshot_date AS as_of_date
+                                  FROM consolidated_purchase_daily) d
+  JOIN (SELECT DISTINCT * FROM consolidated_purchase_daily) h ON h.snapshot_date <= d.as_of_date
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY d.as_of_date, h.purchase_id
+                             ORDER BY h.snapshot_date DESC) = 1
+"""
+
+PRODUCER_GMV_SERIES_AS_OF_SQL = f"""
+SELECT as_of_date, producer_id, CAST(SUM(gmv) AS DECIMAL(28,2)) AS paid_gmv, COUNT(*) AS purchases
+FROM ({_AS_OF_EVERY_DATE_SQL}) WHERE release_date IS NOT NULL AND is_paid GROUP BY 1, 2
+"""
+
+PAYMENT_LAG_BY_DAY_SQL = """
+WITH first AS (
+  SELECT snapshot_date AS landing_date, DATEDIFF('day', order_date, release_date) AS lag
+  FROM (SELECT DISTINCT * FROM consolidated_purchase_daily) WHERE release_date IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY purchase_id ORDER BY snapshot_date) = 1)
+SELECT landing_date, COUNT(*) AS purchases_released, COUNT(lag) AS with_order_date,
+       AVG(lag) AS avg_days, MIN(lag) AS min_days, QUANTILE_DISC(lag, 0.5) AS p50_days,
+       QUANTILE_DISC(lag, 0.9) AS p90_days, MAX(lag) AS max_days
+FROM first GROUP BY landing_date
+"""

@@ -27,6 +27,8 @@ CASES = [
     (RP.run_fact_gmv_series, RP.FACT_GMV_SERIES_SQL),
     (RP.run_fact_gmv_rolling_7d, RP.FACT_GMV_ROLLING_7D_SQL),
     (RP.run_gmv_reconciliation_by_day, RP.GMV_RECONCILIATION_BY_DAY_SQL),
+    (RP.run_producer_gmv_series_as_of, RP.PRODUCER_GMV_SERIES_AS_OF_SQL),
+    (RP.run_payment_lag_by_day, RP.PAYMENT_LAG_BY_DAY_SQL),
     (Q.run_duplicate_snapshot_keys, Q.DUPLICATE_SNAPSHOT_KEYS_SQL),
     (Q.run_gmv_outlier_rows, Q.GMV_OUTLIER_ROWS_SQL),
     (Q.run_snapshot_quality_report, Q.SNAPSHOT_QUALITY_REPORT_SQL),
@@ -72,3 +74,40 @@ def test_as_of_series_equals_as_of_on_every_date(spark, sf0001):
 def test_subsidiary_switches(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same(RP.run_subsidiary_switches(spark, tables), tables, RP.SUBSIDIARY_SWITCHES_SQL)
+
+
+def test_payment_lag_quantiles_on_built_rows(spark):
+    import datetime as dt
+    from purchase_analytics.sources.schemas import SNAPSHOT_SCHEMA
+    d = dt.date
+    day1, day2 = d(2023, 4, 1), d(2023, 4, 2)
+    base = dict(buyer_id="b", producer_id="p", status="PAID", is_paid=True, subsidiary="S",
+                gmv=None, src_purchase_ts=None, src_items_ts=None, src_extra_ts=None)
+
+    def row(pid, snap, order, release):
+        values = dict(base, purchase_id=pid, snapshot_date=snap, order_date=order,
+                      release_date=release)
+        return tuple(values[f.name] for f in SNAPSHOT_SCHEMA.fields)
+
+    rows = [
+        # lags 0, 1, 2, 3 on day one; "e" has no order date; "f" is never released
+        row("a", day1, d(2023, 4, 1), d(2023, 4, 1)),
+        row("b", day1, d(2023, 3, 31), d(2023, 4, 1)),
+        row("c", day1, d(2023, 3, 30), d(2023, 4, 1)),
+        row("c", day1, d(2023, 3, 30), d(2023, 4, 1)),
+        row("d", day1, d(2023, 3, 29), d(2023, 4, 1)),
+        row("e", day1, None, d(2023, 4, 1)),
+        row("f", day1, d(2023, 3, 1), None),
+        # "a" changes later but its first release stays on day one; "g" is released on day two
+        row("a", day2, d(2023, 4, 1), d(2023, 4, 2)),
+        row("g", day1, d(2023, 3, 1), None),
+        row("g", day2, d(2023, 3, 1), d(2023, 4, 2)),
+    ]
+    got = {r.landing_date: r for r in RP.payment_lag_by_day(
+        spark.createDataFrame(rows, SNAPSHOT_SCHEMA)).collect()}
+    first = got[day1]
+    assert (first.purchases_released, first.with_order_date) == (5, 4)
+    assert (first.min_days, first.p50_days, first.p90_days, first.max_days) == (0, 1, 3, 3)
+    assert first.avg_days == 1.5
+    second = got[day2]
+    assert (second.purchases_released, second.p50_days, second.p90_days) == (1, 32, 32)
