@@ -6,6 +6,9 @@
         --history /data/consolidated_purchase_daily
 
 ``--history`` is both the prior state and the table written, as in production.
+``--state`` names a latest-state table folder: runs then read prior state from
+its copy through the day before instead of scanning the history, and write the
+next copy (the first run with a new folder builds it from the history).
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
         if name == "backfill":
             cmd.add_argument("--start", required=True)
             cmd.add_argument("--end", required=True)
+        if name in ("consolidate-day", "backfill"):
+            cmd.add_argument("--state", help="latest-state table folder (optional)")
         if name == "stream":
             cmd.add_argument("--checkpoint", help="defaults to a folder under spark.checkpoint.dir")
             cmd.add_argument("--max-files-per-trigger", type=int)
@@ -43,9 +48,10 @@ def main(argv=None) -> None:
     spark = build_session()
     feeds = (args.purchases, args.items, args.extra)
     if args.command == "consolidate-day":
-        consolidate_day(spark, *feeds, args.history, args.history, args.day, args.mode)
+        consolidate_day(spark, *feeds, args.history, args.history, args.day, args.mode, args.state)
     elif args.command == "backfill":
-        backfill(spark, *feeds, args.history, args.history, args.start, args.end, args.mode)
+        backfill(spark, *feeds, args.history, args.history, args.start, args.end, args.mode,
+                 args.state)
     else:
         checkpoint = args.checkpoint or f"{checkpoint_root(spark)}/consolidate-stream"
         consolidate_stream(spark, *feeds, args.history, checkpoint, args.mode,

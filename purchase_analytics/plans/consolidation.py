@@ -42,11 +42,13 @@ from pyspark.sql import functions as F
 
 from purchase_analytics.functions.scalars import (event_order, event_time, is_paid_status,
                                                   resolve_subsidiary, to_money)
+from purchase_analytics.plans.latest_state import latest_state, refresh_state, seeds_from_state
 from purchase_analytics.plans.reports import latest_version
 from purchase_analytics.session import checkpoint_root, new_work_dir
 from purchase_analytics.sources.history_store import write_history
 from purchase_analytics.sources.schemas import (BUSINESS_COLUMNS, SNAPSHOT_COLUMNS,
                                                 SNAPSHOT_SCHEMA, SOURCE_TS_COLUMNS)
+from purchase_analytics.sources.state_store import read_state, write_state
 from purchase_analytics.sources.tables import (as_date, read_history, read_path, read_table,
                                                table_path)
 
@@ -211,18 +213,28 @@ def expand_full(versions: DataFrame, start, end) -> DataFrame:
 
 
 def consolidate(purchases: DataFrame, items: DataFrame, extra: DataFrame, history: DataFrame,
-                start, end=None, mode: str = "changes") -> DataFrame:
+                start, end=None, mode: str = "changes", state: DataFrame | None = None) -> DataFrame:
     """History rows for every landing day in [start, end], each day carrying earlier state.
 
-    ``history`` supplies the state from before ``start``. The result has the
+    ``history`` supplies the state from before ``start``. When ``state`` (the
+    latest-state copy through the day before ``start``) is given, prior state
+    comes from it instead and the history is not read. The result has the
     fixed history columns and one row per (purchase, day) as ``mode`` defines.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     end = start if end is None else end
     events = day_events(tag_feeds(purchases, items, extra, start, end))
+    if state is not None and mode != "full":
+        # The key count that sizes the state match and the fill both use the
+        # events; store them once so the feeds are read once.
+        checkpoint_root(events.sparkSession)
+        events = events.checkpoint()
     keys = None if mode == "full" else events.select("purchase_id").distinct()
-    seeds = prior_state(history, keys, start, mode)
+    if state is None:
+        seeds = prior_state(history, keys, start, mode)
+    else:
+        seeds = seeds_from_state(state, keys, start, mode)
     filled = carry_forward(events, seeds, mode)
     if mode == "full":
         out = expand_full(filled.drop("_seed"), start, end)
@@ -238,22 +250,51 @@ def _feeds(spark: SparkSession, purchases: str, items: str, extra: str):
             read_path(spark, extra, "extra_info_feed"))
 
 
-def consolidate_day(spark: SparkSession, purchases: str, items: str, extra: str,
-                    history: str | None, target: str, day, mode: str = "changes") -> list:
-    """Consolidate one landing day and replace partition ``day`` of ``target``.
+def rebuild_days(spark: SparkSession, purchases: str, items: str, extra: str, history: str | None,
+                 target: str, start, end, mode: str = "changes", state: str | None = None) -> list:
+    """Consolidate every landing day in [start, end] in one pass and replace those partitions of ``target``.
 
     Prior state comes from ``history`` (normally the same table as ``target``)
-    and only from dates before ``day``, so rerunning a day reads the same prior
-    rows and gives the same partition. A missing history table means no prior
-    state; an unreadable one raises. A rerun whose result is empty clears the day.
+    and only from dates before ``start``, so a rerun reads the same prior rows
+    and gives the same partitions. A missing history table means no prior
+    state; an unreadable one raises. Rebuilt days that come out empty are
+    cleared.
+
+    With ``state`` (a latest-state table folder), prior state is read from its
+    copy through ``start - 1`` when that copy exists, and afterwards the copy
+    through ``end`` is written. Without a usable copy the history is read as
+    usual and the new copy is built from it, which makes the first run with a
+    state folder its bootstrap.
     """
+    start, end = as_date(start), as_date(end)
+    before = start - dt.timedelta(days=1)
+    known = read_state(spark, state, before) if state else None
     rows = consolidate(*_feeds(spark, purchases, items, extra), read_history(spark, history),
-                       day, day, mode)
-    return write_history(rows, target, rebuild_dates=[as_date(day)])
+                       start, end, mode, state=known)
+    days = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+    written = write_history(rows, target, rebuild_dates=days)
+    if state:
+        base = known if known is not None else latest_state(read_history(spark, history), before)
+        fresh = read_history(spark, target).filter(
+            F.col("snapshot_date").between(F.lit(start), F.lit(end)))
+        write_state(refresh_state(base, fresh), state, end)
+    return written
+
+
+def consolidate_day(spark: SparkSession, purchases: str, items: str, extra: str,
+                    history: str | None, target: str, day, mode: str = "changes",
+                    state: str | None = None) -> list:
+    """Consolidate one landing day and replace partition ``day`` of ``target``.
+
+    Rerunning a day reads the same prior rows and gives the same partition; a
+    rerun whose result is empty clears the day. ``state`` is an optional
+    latest-state table (see ``rebuild_days``).
+    """
+    return rebuild_days(spark, purchases, items, extra, history, target, day, day, mode, state)
 
 
 def backfill(spark: SparkSession, purchases: str, items: str, extra: str, history: str | None,
-             target: str, start, end, mode: str = "changes") -> list:
+             target: str, start, end, mode: str = "changes", state: str | None = None) -> list:
     """Rebuild every landing day in [start, end] in one pass and rewrite those partitions whole.
 
     Later days depend on earlier ones, so a correction on one day requires
@@ -261,11 +302,7 @@ def backfill(spark: SparkSession, purchases: str, items: str, extra: str, histor
     prior state and never rewritten; range partitions that come out empty are
     cleared.
     """
-    start, end = as_date(start), as_date(end)
-    rows = consolidate(*_feeds(spark, purchases, items, extra), read_history(spark, history),
-                       start, end, mode)
-    days = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
-    return write_history(rows, target, rebuild_dates=days)
+    return rebuild_days(spark, purchases, items, extra, history, target, start, end, mode, state)
 
 
 def _feed_paths(tables: str):

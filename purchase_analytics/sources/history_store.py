@@ -20,19 +20,18 @@ from pyspark.sql import functions as F
 from purchase_analytics.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from purchase_analytics.sources.tables import as_date, path_exists
 
-PARTITION_DIR = re.compile(r"^snapshot_date=(\d{4}-\d{2}-\d{2})$")
 
-
-def partition_dates(spark: SparkSession, table: str) -> list[dt.date]:
-    """Dates that have a partition folder under ``table`` (a listing, no data read)."""
+def partition_dates(spark: SparkSession, table: str, column: str = "snapshot_date") -> list[dt.date]:
+    """Dates that have a ``column=`` partition folder under ``table`` (a listing, no data read)."""
     if not path_exists(spark, table):
         return []
+    folder = re.compile(rf"^{re.escape(column)}=(\d{{4}}-\d{{2}}-\d{{2}})$")
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = []
     for status in fs.listStatus(root):
-        match = PARTITION_DIR.match(status.getPath().getName())
+        match = folder.match(status.getPath().getName())
         if status.isDirectory() and match:
             out.append(dt.date.fromisoformat(match.group(1)))
     return sorted(out)
