@@ -332,6 +332,22 @@ def run_consolidate_purchase_day_adjacent(spark: SparkSession, tables: str) -> D
     return _run_day(spark, tables, "adjacent", "consolidate-day-adjacent")
 
 
+def run_consolidate_purchase_day_from_state(spark: SparkSession, tables: str) -> DataFrame:
+    """First feed day with prior state read from a latest-state copy instead of the history.
+
+    The copy through the day before is built from the history first (what the
+    first run with a state folder does), then the day reads only that copy and
+    writes the copy through the day. The rows equal the plain daily run.
+    """
+    work = new_work_dir(spark, "consolidate-day-state")
+    target, state = f"{work}/consolidated_purchase_daily", f"{work}/purchase_latest_state"
+    history = table_path(tables, "consolidated_purchase_daily")
+    before = FIRST_DAY - dt.timedelta(days=1)
+    write_state(latest_state(read_history(spark, history), before), state, before)
+    consolidate_day(spark, *_feed_paths(tables), history, target, FIRST_DAY, "changes", state)
+    return read_history(spark, target).filter(F.col("snapshot_date") == F.lit(FIRST_DAY))
+
+
 def run_bootstrap_first_day(spark: SparkSession, tables: str) -> DataFrame:
     """First run with no history table: the table is created with the day's partition."""
     return _run_day(spark, tables, "changes", "bootstrap", with_history=False)

@@ -21,6 +21,7 @@ SINGLE_DAY = [
     (C.run_consolidate_purchase_day, C.CONSOLIDATE_PURCHASE_DAY_SQL),
     (C.run_consolidate_purchase_day_full, C.CONSOLIDATE_PURCHASE_DAY_FULL_SQL),
     (C.run_consolidate_purchase_day_adjacent, C.CONSOLIDATE_PURCHASE_DAY_ADJACENT_SQL),
+    (C.run_consolidate_purchase_day_from_state, C.CONSOLIDATE_PURCHASE_DAY_SQL),
     (C.run_bootstrap_first_day, C.BOOTSTRAP_FIRST_DAY_SQL),
 ]
 
