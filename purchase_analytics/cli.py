@@ -35,8 +35,7 @@ def _parser() -> argparse.ArgumentParser:
         if name == "backfill":
             cmd.add_argument("--start", required=True)
             cmd.add_argument("--end", required=True)
-        if name in ("consolidate-day", "backfill"):
-            cmd.add_argument("--state", help="latest-state table folder (optional)")
+        cmd.add_argument("--state", help="latest-state table folder (optional)")
         if name == "stream":
             cmd.add_argument("--checkpoint", help="defaults to a folder under spark.checkpoint.dir")
             cmd.add_argument("--max-files-per-trigger", type=int)
@@ -55,7 +54,7 @@ def main(argv=None) -> None:
     else:
         checkpoint = args.checkpoint or f"{checkpoint_root(spark)}/consolidate-stream"
         consolidate_stream(spark, *feeds, args.history, checkpoint, args.mode,
-                           args.max_files_per_trigger)
+                           args.max_files_per_trigger, args.state)
 
 
 if __name__ == "__main__":

@@ -4,8 +4,10 @@ Each micro-batch only says which landing days received new rows. The batch
 then rebuilds, in one pass, every day from the earliest of those days through
 the newest day already in the history (later days carry state from earlier
 ones, so they change too), reading whole days from the feeds and prior state
-from the history partitions before that day. Nothing is dropped for lateness
-and no watermark is needed; a replayed batch recomputes the same partitions.
+from the history partitions before that day (or from the latest-state copy
+through the day before, when a state folder is given and holds that copy).
+Nothing is dropped for lateness and no watermark is needed; a replayed batch
+recomputes the same partitions.
 """
 
 from __future__ import annotations
@@ -20,12 +22,14 @@ from purchase_analytics.streaming.feeds import feed_stream
 
 
 def consolidate_stream(spark: SparkSession, purchases: str, items: str, extra: str, target: str,
-                       checkpoint: str, mode: str = "changes", max_files: int | None = None) -> None:
+                       checkpoint: str, mode: str = "changes", max_files: int | None = None,
+                       state: str | None = None) -> None:
     """Consume all available feed files and refresh every history day they affect.
 
     ``purchases``, ``items`` and ``extra`` are file-stream locations (folders or
     globs) that are also read as batch sources for the rebuild; ``target`` is the
-    history table, which also supplies prior state.
+    history table, which also supplies prior state; ``state`` is an optional
+    latest-state table folder kept current alongside it.
     """
     days = None
     for path, name in ((purchases, "purchase_feed"), (items, "item_feed"), (extra, "extra_info_feed")):
@@ -39,7 +43,7 @@ def consolidate_stream(spark: SparkSession, purchases: str, items: str, extra: s
             return
         written = [d for d in partition_dates(spark, target) if d >= as_date(bounds.lo)]
         end = max([as_date(bounds.hi), *written])
-        backfill(spark, purchases, items, extra, target, target, bounds.lo, end, mode)
+        backfill(spark, purchases, items, extra, target, target, bounds.lo, end, mode, state)
 
     query = (days.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

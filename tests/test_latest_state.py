@@ -14,6 +14,7 @@ from purchase_analytics.plans import consolidation as C
 from purchase_analytics.plans.latest_state import latest_state, refresh_state, seeds_from_state
 from purchase_analytics.sources.state_store import read_state, state_dates, write_state
 from purchase_analytics.sources.tables import empty_history, read_history, read_table
+from purchase_analytics.streaming.consolidate import consolidate_stream
 from tests.oracle import normalize, spark_rows
 
 FEEDS = ("purchase_feed", "item_feed", "extra_info_feed")
@@ -101,3 +102,21 @@ def test_only_the_exact_copy_is_used(spark, odd):
     assert read_state(spark, state, BEFORE) is not None
     assert read_state(spark, state, DAY) is None
     assert read_state(spark, state, BEFORE - dt.timedelta(days=1)) is None
+
+
+def test_stream_keeps_the_state_current(spark, sf0001, tmp_path):
+    target, state, ck = (str(tmp_path / n) for n in ("history", "state", "ck"))
+    read_table(spark, sf0001, "consolidated_purchase_daily").write.partitionBy(
+        "snapshot_date").parquet(target)
+    landing = {n: str(tmp_path / n) for n in FEEDS}
+    for months in ([4], [5], [6]):
+        for name in FEEDS:
+            (read_table(spark, sf0001, name).filter(F.month("transaction_date").isin(months))
+             .coalesce(1).write.mode("append").parquet(landing[name]))
+        consolidate_stream(spark, *(landing[n] for n in FEEDS), target, ck, max_files=1, state=state)
+    streamed = read_history(spark, target).filter(F.col("snapshot_date") >= F.lit(DAY))
+    assert normalize(spark_rows(streamed)) == \
+        normalize(spark_rows(C.run_backfill_purchase_history(spark, sf0001)))
+    newest = state_dates(spark, state)[-1]
+    assert normalize(spark_rows(read_state(spark, state, newest))) == \
+        normalize(spark_rows(latest_state(read_history(spark, target), newest)))
