@@ -43,31 +43,66 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
 
     A version begins at the first event and at each event after which the state
     differs from before it (NULL equals NULL). Of versions beginning at the same
-    instant only the last is kept. Windows are per purchase, whose events are
-    few, and every step is a built-in window function.
+    instant only the last is kept.
+
+    Events are windowed per purchase and UTC day (a segment), never per purchase
+    alone, so a purchase carrying a large share of all events is spread over as
+    many tasks as it has days. What crosses segments is carried by small
+    per-segment tables: the state at the end of each segment (a parallel prefix
+    scan over segments) and the first version start of each segment (for the
+    end of the last version before it).
     """
-    events = state_events(purchase_feed, extra_feed)
+    events = state_events(purchase_feed, extra_feed).withColumn(
+        "_seg", F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)))
     order = [F.col("ts"), F.col("event_id"), F.col("_src"),
              *[F.col(c).asc_nulls_first() for c in STATE_FIELDS]]
-    by_purchase = Window.partitionBy("purchase_id")
-    events = events.withColumn("_pos", F.row_number().over(by_purchase.orderBy(*order)))
-    seq = by_purchase.orderBy("_pos")
+    order_key = F.struct(*[F.col(c) for c in ("ts", "event_id", "_src", *STATE_FIELDS)])
+    segment = Window.partitionBy("purchase_id", "_seg")
+    seq = segment.orderBy(*order)
     running = seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = events.select("purchase_id", "ts", "_pos",
-                          *[F.last(c, ignorenulls=True).over(running).alias(c)
-                            for c in STATE_FIELDS])
-    marked = state.withColumn("_prev", F.lag(F.struct(*STATE_FIELDS)).over(seq))
-    changed = (F.col("_pos") == 1) | ~F.col("_prev").eqNullSafe(F.struct(*STATE_FIELDS))
-    starts = marked.filter(changed)
-    same_instant = Window.partitionBy("purchase_id", "ts").orderBy(F.col("_pos").desc())
-    kept = starts.withColumn("_last", F.row_number().over(same_instant)).filter(F.col("_last") == 1)
-    versions = Window.partitionBy("purchase_id").orderBy("ts")
-    out = kept.select(
-        "purchase_id", F.col("ts").alias("valid_from"),
-        F.lead("ts").over(versions).alias("valid_to"),
-        *STATE_FIELDS)
-    return out.select(
-        "purchase_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+    local = events.select(
+        "purchase_id", "_seg", "ts", order_key.alias("_key"),
+        F.row_number().over(seq).alias("_k"),
+        *[F.last(c, ignorenulls=True).over(running).alias(c) for c in STATE_FIELDS])
+    local = local.withColumn("_prev", F.lag(F.struct(*STATE_FIELDS)).over(
+        segment.orderBy("_k")))
+
+    # State at the end of each segment, then carried into the segments after it.
+    ends = (local.groupBy("purchase_id", "_seg")
+            .agg(F.max(F.struct("_key", *STATE_FIELDS)).alias("_end"))
+            .select("purchase_id", "_seg", *[F.col("_end")[c].alias(c) for c in STATE_FIELDS]))
+    before = Window.partitionBy("purchase_id").orderBy("_seg").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = ends.select(
+        "purchase_id", "_seg", (F.count(F.lit(1)).over(before) > 0).alias("_has_prev"),
+        *[F.last(c, ignorenulls=True).over(before).alias(f"_in_{c}") for c in STATE_FIELDS])
+
+    joined = local.join(carry, ["purchase_id", "_seg"])
+    state = joined.select(
+        "purchase_id", "_seg", "ts", "_key", "_k", "_has_prev",
+        *[F.coalesce(F.col(c), F.col(f"_in_{c}")).alias(c) for c in STATE_FIELDS],
+        F.when(F.col("_k") > 1, F.struct(*[
+            F.coalesce(F.col("_prev")[c], F.col(f"_in_{c}")).alias(c) for c in STATE_FIELDS]))
+        .when(F.col("_has_prev"), F.struct(*[
+            F.col(f"_in_{c}").alias(c) for c in STATE_FIELDS])).alias("_before"))
+    changed = F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*STATE_FIELDS))
+    kept = (state.filter(changed)
+            .groupBy("purchase_id", "_seg", "ts")
+            .agg(F.max(F.struct("_key", *STATE_FIELDS)).alias("_v"))
+            .select("purchase_id", "_seg", "ts", *[F.col("_v")[c].alias(c) for c in STATE_FIELDS]))
+
+    # A segment's last version ends where the next segment holding a version begins.
+    firsts = kept.groupBy("purchase_id", "_seg").agg(F.min("ts").alias("_first"))
+    following = firsts.select(
+        "purchase_id", "_seg",
+        F.lead("_first").over(Window.partitionBy("purchase_id").orderBy("_seg")).alias("_next"))
+    versions = kept.join(following, ["purchase_id", "_seg"]).withColumn(
+        "valid_to", F.coalesce(
+            F.lead("ts").over(Window.partitionBy("purchase_id", "_seg").orderBy("ts")),
+            F.col("_next")))
+    return versions.select(
+        "purchase_id", F.col("ts").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "buyer_id", "producer_id", "order_date", "release_date", "status",
         is_paid_status(F.col("status")).alias("is_paid"), "subsidiary", "gmv")
 

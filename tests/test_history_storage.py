@@ -35,6 +35,11 @@ def replay_versions(tables: str) -> list[tuple]:
     extra = duck_rows(tables, """
         SELECT DISTINCT purchase_id, ingestion_ts, event_id, subsidiaria FROM extra_info_feed
         WHERE purchase_id IS NOT NULL AND ingestion_ts IS NOT NULL""")
+    return replay_events(purchases, extra)
+
+
+def replay_events(purchases, extra) -> list[tuple]:
+    """Versions from distinct purchase and extra-info events, one purchase at a time."""
     events = {}
     for pid, ts, eid, buyer, producer, od, rd, status, value in purchases:
         events.setdefault(pid, []).append(
@@ -79,6 +84,50 @@ def test_scd2_matches_replay(spark, request, folder):
     assert got == want
 
 
+def test_scd2_carries_state_across_days(spark, tmp_path):
+    """One purchase spread over several days: carried fields, a day without a
+    change, events at one instant, resends, an invalid value and NULL keys."""
+    from purchase_analytics.sources.schemas import EXTRA_FEED_SCHEMA, PURCHASE_FEED_SCHEMA
+
+    def ts(day, h, m=0, s=0, us=0):
+        return dt.datetime(2024, 3, day, h, m, s, us)
+    d = dt.date
+    # Made-up feed rows built for this test.
+    purchases = [
+        (1, "P1", d(2024, 3, 1), ts(1, 10), "B1", "X", d(2024, 3, 1), None, "PENDING", "10.00"),
+        (2, "P1", d(2024, 3, 1), ts(1, 10), None, None, None, None, "PAID", None),
+        (3, "P1", d(2024, 3, 2), ts(2, 9), None, None, None, None, "PAID", None),
+        (4, "P1", d(2024, 3, 3), ts(3, 8), None, None, None, None, "REFUNDED", "abc"),
+        (4, "P1", d(2024, 3, 4), ts(3, 8), None, None, None, None, "REFUNDED", "abc"),
+        (5, "P1", d(2024, 3, 5), ts(5, 1), None, None, None, d(2024, 3, 5), None, " 7.5 "),
+        (6, "P2", d(2024, 3, 2), ts(2, 23, 59, 59, 999999), "B2", "Y", None, None, "PAID", "1"),
+        (7, "P2", d(2024, 3, 3), ts(3, 0), "B2", "Y", None, None, "PAID", "1"),
+        (8, "P2", d(2024, 3, 4), ts(4, 0), "B3", None, None, None, None, None),
+        (9, None, d(2024, 3, 1), ts(1, 1), "B9", "Z", None, None, "PAID", "3"),
+        (10, "P4", d(2024, 3, 1), None, "B9", "Z", None, None, "PAID", "3"),
+    ]
+    extra = [
+        (20, "P1", d(2024, 3, 1), ts(1, 12), "S1"),
+        (21, "P1", d(2024, 3, 2), ts(2, 10), "S1"),
+        (22, "P1", d(2024, 3, 3), ts(3, 8), "S2"),
+        (23, "P2", d(2024, 3, 3), ts(3, 0), None),
+        (24, "P3", d(2024, 3, 6), ts(6, 6), "S3"),
+        (24, "P3", d(2024, 3, 7), ts(6, 6), "S3"),
+    ]
+    folder = str(tmp_path)
+    spark.createDataFrame(purchases, PURCHASE_FEED_SCHEMA).write.parquet(
+        os.path.join(folder, "purchase_feed.parquet"))
+    spark.createDataFrame(extra, EXTRA_FEED_SCHEMA).write.parquet(
+        os.path.join(folder, "extra_info_feed.parquet"))
+    got = normalize(spark_rows(H.run_scd2_purchase_history(spark, folder)))
+    want = normalize(replay_events(
+        sorted({(r[1], r[3], r[0], *r[4:]) for r in purchases if r[1] and r[3]}),
+        sorted({(r[1], r[3], r[0], r[4]) for r in extra if r[1] and r[3]})))
+    assert got == want
+    p1 = [r for r in want if r[0] == "P1"]
+    assert len(p1) == 4
+
+
 STORAGE = [
     (S.run_read_snapshot_partition, S.READ_SNAPSHOT_PARTITION_SQL),
     (S.run_compact_snapshot_files, S.COMPACT_SNAPSHOT_FILES_SQL),
