@@ -6,7 +6,8 @@ An index over pieces of the fingerprints finds every pair within a Hamming radiu
 with one more piece than the radius, such a pair agrees in a piece at least. The
 similarity of the pairs found is then taken from all their shingles.
 
-Everything here is a DataFrame expression.
+Everything here is a DataFrame expression. Arrays are unrolled with the outer forms of
+explode: the plain ones add a filter on the array, which computes it once more per row.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_analytics.llm.common import NULL_ID, original_id, read_table, row_tag
+from purchase_analytics.llm.common import NULL_ID, WorkTables, original_id, read_table, row_tag
 from purchase_analytics.llm.words import window_hashes, word_array
 
 WORDS_EACH = 5
@@ -57,8 +58,8 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 def aligned_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Windows of an item's length that put a shared shingle where the item has it."""
-    places = items.select("size", F.posexplode("item_shingles").alias("item_at", "shingle")).distinct()
-    found = docs.select("doc", "tag", "shingles", F.posexplode("shingles").alias("at", "shingle")).join(
+    places = items.select("size", F.posexplode_outer("item_shingles").alias("item_at", "shingle")).distinct()
+    found = docs.select("doc", "tag", "shingles", F.posexplode_outer("shingles").alias("at", "shingle")).join(
         F.broadcast(places), "shingle")
     last = F.greatest(F.size("shingles") + (WORDS_EACH - 1) - F.col("size"), F.lit(0))
     start = F.least(F.greatest(F.col("at") - F.col("item_at"), F.lit(0)), last)
@@ -82,7 +83,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, threshold: floa
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc"), row_tag(F.col("text")).alias("tag"),
         word_array(F.lower("text")).alias("words")).select(
         "doc", "tag", window_hashes(F.col("words"), WORDS_EACH).alias("shingles"))
-    items = benchmark_items(benchmark)
+    # Saved, because filters on a computed array would be pushed below it and compute it again.
+    items = WorkTables(docs.sparkSession, "decontamination").save(
+        benchmark_items(benchmark).withColumn("item_bits", fingerprint(F.col("item_shingles"))), "items")
     total = items.agg(F.sum(F.size("item_shingles"))).first()[0] or 0
     blocks = max(1, -(-total // SHINGLES_PER_BLOCK))
     windows = reduce(DataFrame.unionAll, (
@@ -91,19 +94,18 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, threshold: floa
     if blocks > 1:
         windows = windows.dropDuplicates(["doc", "tag", "size", "start"])
 
-    marked = items.withColumn("item_bits", fingerprint(F.col("item_shingles")))
-    index = marked.select("*", F.explode(pieces(F.col("item_bits"))).alias("piece"))
+    index = items.select("*", F.explode_outer(pieces(F.col("item_bits"))).alias("piece"))
     near = (windows.withColumn("bits", fingerprint(F.col("window")))
-            .select("*", F.explode(pieces(F.col("bits"))).alias("piece"))
+            .select("*", F.explode_outer(pieces(F.col("bits"))).alias("piece"))
             .join(index, ["size", "piece"])
             .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
             .dropDuplicates(["doc", "tag", "size", "start", "item"]))
 
     pair = ["doc", "tag", "start", "size", "item", "n_window", "n_item"]
     counted = near.select("doc", "tag", "start", "size", "item", F.size("window").alias("n_window"),
-                          F.size("item_shingles").alias("n_item"), F.explode("window").alias("shingle")).groupBy(
+                          F.size("item_shingles").alias("n_item"), F.explode_outer("window").alias("shingle")).groupBy(
         *pair, "shingle").agg(F.count("*").alias("n"))
-    weights = items.select("item", F.explode("item_shingles").alias("shingle")).groupBy(
+    weights = items.select("item", F.explode_outer("item_shingles").alias("shingle")).groupBy(
         "item", "shingle").agg(F.count("*").alias("m"))
     same_item = F.col("counted.item").eqNullSafe(F.col("weights.item"))
     shared = (counted.alias("counted").join(
