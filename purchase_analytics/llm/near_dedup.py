@@ -24,9 +24,9 @@ MINIMA = ORDERS * LEAD
 # One odd multiplier for each minimum.
 FACTORS = np.array([xxhash.xxh64_intdigest(bytes([i]), seed=3) | 1 for i in range(MINIMA)], np.uint64)
 
-SET_COLUMNS = "doc bigint, n_shingles bigint, set1 bigint, set2 bigint, minima binary"
-SET_SCHEMA = pa.schema([("doc", pa.int64()), ("n_shingles", pa.int64()), ("set1", pa.int64()),
-                        ("set2", pa.int64()), ("minima", pa.binary())])
+SET_COLUMNS = "doc bigint, tag bigint, n_shingles bigint, set1 bigint, set2 bigint, minima binary"
+SET_SCHEMA = pa.schema([("doc", pa.int64()), ("tag", pa.int64()), ("n_shingles", pa.int64()),
+                        ("set1", pa.int64()), ("set2", pa.int64()), ("minima", pa.binary())])
 
 # Documents whose sets one task compares with that of one document.
 SENDERS_PER_TASK = 1_000
@@ -60,8 +60,8 @@ def shingle_sets(docs: DataFrame, words_each: int) -> DataFrame:
         def rows_of(out, doc, tag, body):
             hashes = shingle_hashes(body or b"", words_each)
             digest = np.frombuffer(xxhash.xxh3_128_digest(hashes.tobytes()), np.int64).tolist()
-            row = ((doc, len(hashes), *digest, signature(hashes).tobytes()) if len(hashes)
-                   else (doc, 0, None, None, None))
+            row = ((doc, tag, len(hashes), *digest, signature(hashes).tobytes()) if len(hashes)
+                   else (doc, tag, 0, None, None, None))
             for column, value in zip(out, row):
                 column.append(value)
         return arrow_rows(batches, SET_SCHEMA, rows_of, 20_000)
@@ -228,7 +228,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     the one shingle; without words the set is empty and links with nothing. A null
     doc_id counts as the smallest. Rows under one doc_id are placed by their own texts.
 
-    Returns doc, n_shingles, component (the smallest doc of the group).
+    Returns doc, tag, n_shingles, component (the smallest doc of the group).
     """
     spark = docs.sparkSession
     docs = identified(docs)
@@ -246,7 +246,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     members = sets.join(distinct.select("set1", "set2", "node"), ["set1", "set2"], "left")
     roots = components(links, work).withColumnRenamed("doc", "node")
     return members.join(roots, "node", "left").select(
-        "doc", "n_shingles", F.coalesce("component", "node", "doc").alias("component"))
+        "doc", "tag", "n_shingles", F.coalesce("component", "node", "doc").alias("component"))
 
 
 def run_minhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
