@@ -179,7 +179,8 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words_each: int, percent:
             yield pa.record_batch([pa.array([x[0] for x in links], pa.int64()),
                                    pa.array([x[1] for x in links], pa.int64())], names=["doc", "other"])
 
-    sets = docs.join(routes, "doc").select("doc", "body", "routes.other", "routes.task").mapInArrow(
+    # The routes grow with the corpus; they are never worth sending to every task.
+    sets = docs.join(routes.hint("merge"), "doc").select("doc", "body", "routes.other", "routes.task").mapInArrow(
         send, "other bigint, task int, doc bigint, hashes binary")
     return (sets.repartition("other", "task")
             .sortWithinPartitions("other", "task", F.col("doc") != F.col("other"))
