@@ -25,9 +25,8 @@ HEADER_COLUMNS = ("record_type string, record_id string, refers_to string, url s
                   "payload_digest string, payload_bytes bigint, intact boolean")
 
 
-def base32_sha1(payload: Column) -> Column:
-    """SHA-1 in upper-case base32, made from its hex digits ten at a time."""
-    digest = F.sha1(payload)
+def base32(digest: Column) -> Column:
+    """A hex digest of 40 digits in upper-case base32, made from ten digits at a time."""
     letters = []
     for at in range(1, 41, 10):
         group = F.conv(F.substring(digest, at, 10), 16, 10).cast("long")
@@ -57,7 +56,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     html = F.coalesce("html", F.lit(""))
     url = F.regexp_replace(F.coalesce("url", F.lit("")), "[\\r\\n]+", " ")
     captured = pages.select(page.alias("page"), url.alias("url"), html.alias("html"),
-                            F.octet_length(html).alias("size"), base32_sha1(html.cast("binary")).alias("digest"))
+                            F.octet_length(html).alias("size"), F.sha1(html.cast("binary")).alias("sha1")).select(
+        # A step of its own, or each letter would hash the page again.
+        "page", "url", "html", "size", base32(F.col("sha1")).alias("digest"))
     heads = captured.drop("html")
     firsts = heads.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.min("page").alias("first"))
     revisits = heads.join(firsts, "digest").where((F.col("page") != F.col("first"))
