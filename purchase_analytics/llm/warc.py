@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_analytics.llm.common import NULL_ID, WorkTables, original_id, read_table
+from purchase_analytics.llm.common import NULL_ID, WorkTables, original_id, read_table, row_tag
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORDS_PER_FILE = 20_000
@@ -52,19 +52,21 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     the smallest one. Line breaks in an address become spaces.
     """
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    page = F.coalesce(F.col("page_id").cast("long"), F.lit(NULL_ID))
     html = F.coalesce("html", F.lit(""))
-    url = F.regexp_replace(F.coalesce("url", F.lit("")), "[\\r\\n]+", " ")
-    captured = pages.select(page.alias("page"), url.alias("url"), html.alias("html"),
-                            F.octet_length(html).alias("size"), F.sha1(html.cast("binary")).alias("sha1")).select(
-        # A step of its own, or each letter would hash the page again.
-        "page", "url", "html", "size", base32(F.col("sha1")).alias("digest"))
-    heads = captured.drop("html")
+    captured = pages.select(
+        F.coalesce(F.col("page_id").cast("long"), F.lit(NULL_ID)).alias("page"), row_tag(html).alias("tag"),
+        F.regexp_replace(F.coalesce("url", F.lit("")), "[\\r\\n]+", " ").alias("url"), html.alias("html"))
+    heads = WorkTables(pages.sparkSession, "warc").save(
+        captured.select("page", "tag", "url", F.octet_length("html").alias("size"),
+                        F.sha1(F.col("html").cast("binary")).alias("sha1"))
+        .select("page", "tag", "url", "size", base32(F.col("sha1")).alias("digest")), "heads")
     firsts = heads.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.min("page").alias("first"))
-    revisits = heads.join(firsts, "digest").where((F.col("page") != F.col("first"))
-                                                  & (F.col("size") >= min_bytes))
+    roles = heads.join(firsts, "digest", "left").withColumn(
+        "repeats", F.coalesce((F.col("size") >= min_bytes) & (F.col("page") != F.col("first")), F.lit(False)))
+    revisits = roles.where("repeats")
     # Payloads travel by page, so that a common one doesn't fill a task.
-    responses = captured.join(revisits.select("page", "digest").distinct(), ["page", "digest"], "left_anti")
+    responses = captured.join(roles.where("not repeats").select("page", "tag", "size", "digest").distinct(),
+                              ["page", "tag"])
 
     def record(kind: str, extra: list[Column], block: Column) -> Column:
         lines = [F.lit("WARC/1.1"), F.lit(f"WARC-Type: {kind}"), F.lit(f"WARC-Date: {now}"),
