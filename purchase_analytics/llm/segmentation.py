@@ -28,7 +28,9 @@ from purchase_analytics.llm.common import read_table
 # Pieces don't reach over a space or line break, nor over the end of 64 characters without one.
 WORD = re.compile(r" [^ \n]{0,63}|\n|[^ \n]{1,64}")
 LONGEST = 16
-BATCH_CHARS = 3_000_000
+BATCH_CHARS = 1_500_000
+# Characters of known words that a task keeps for its later batches.
+KEPT_CHARS = 1_200_000
 FALLBACK = -1
 
 COLUMNS = ("doc_id bigint, sample int, n_tokens bigint, ids array<int>, log_probability double, "
@@ -111,10 +113,11 @@ class Lattice:
 
     A character's pieces stand in a row at ``rows[character]``, one place for each length
     that fits in the rest of the word. Characters equally far from the end of their word
-    have rows of equal length, side by side, and are worked out together.
+    have rows of equal length, side by side, and are worked out together. ``base`` is the
+    lattice of earlier texts, which goes before the new words.
     """
 
-    def __init__(self, words: list[str], pieces: Pieces):
+    def __init__(self, words: list[str], pieces: Pieces, base: Lattice | None = None):
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.starts = np.cumsum(sizes + 1) - sizes - 1
         chars = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -160,6 +163,11 @@ class Lattice:
             # The last possible piece takes what rounding leaves.
             self.upto[part] = np.where(upto < upto[:, -1:], upto / upto[:, -1:], 2).ravel()
         self.chances = weights.astype(np.float32)
+        if base is not None:
+            self.starts += len(base.left)
+            self.rows += len(base.ids)
+            for name in ("left", "width", "rows", "ids", "upto", "chances"):
+                setattr(self, name, np.concatenate([getattr(base, name), getattr(self, name)]))
 
     def dense(self, at: np.ndarray) -> np.ndarray:
         """The chances of pieces from some characters, by length; 0 beyond the word's end."""
@@ -171,16 +179,21 @@ class Lattice:
 class Batch:
     """The texts of a batch as one array of characters, with k sampled segmentations."""
 
-    def __init__(self, keys: list, texts: list[str], pieces: Pieces):
+    def __init__(self, keys: list, texts: list[str], pieces: Pieces,
+                 known: dict[str, int] | None = None, base: Lattice | None = None):
+        """``known``: where words of earlier batches stand in their lattice ``base``."""
         self.texts = texts
         per_text = [WORD.findall(" " + t) if t else [] for t in texts]
         words = [w for found in per_text for w in found]
-        index = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        word = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
-        self.lattice = Lattice(list(index), pieces)
+        known = known or {}
+        self.word_places = {w: known.get(w, -1) for w in dict.fromkeys(words)}
+        new = [w for w, place in self.word_places.items() if place < 0]
+        self.lattice = Lattice(new, pieces, base)
+        self.word_places.update(zip(new, self.lattice.starts.tolist()))
+        word = np.fromiter(map(self.word_places.__getitem__, words), np.int64, len(words))
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.word_starts = np.cumsum(sizes) - sizes
-        self.row = np.repeat(self.lattice.starts[word] - self.word_starts, sizes) + np.arange(sizes.sum())
+        self.row = np.repeat(word - self.word_starts, sizes) + np.arange(sizes.sum())
         lengths = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
         self.starts = np.cumsum(lengths) - lengths
         self.text = np.repeat(np.arange(len(texts)), lengths)
@@ -230,7 +243,8 @@ class Batch:
             free = lattice.dense(row[start]) * ~banned[i, text[start]]
             others[start] = free.sum(axis=1) - share[start]
             ways[start] = (free > 0).sum(axis=1)
-            leaves = np.flatnonzero((at >= first[i, text]) & alive[i, text] & (ways > 1) & (others > 1e-7))
+            # What lies below exp(-60) of all ways can't win against the ways near the start.
+            leaves = np.flatnonzero((before > -60) & (at >= first[i, text]) & alive[i, text] & (ways > 1) & (others > 1e-7))
             key, place = text[leaves], at[leaves]
             delay = (np.log(-np.log(noise(self.keys[key], self.place[place], 32 + i)))
                      - before[leaves] - np.log(others[leaves]))
@@ -306,8 +320,10 @@ def encode_texts(docs: DataFrame, pieces: Pieces, samples: int = 2) -> DataFrame
     if not 1 <= samples <= 15:
         raise ValueError("samples must be from 1 to 15")
 
-    def encode(keys, texts):
-        batch = Batch(keys, texts, pieces)
+    def encode(keys, texts, kept):
+        batch = Batch(keys, texts, pieces, *kept)
+        if not kept or len(batch.lattice.left) < KEPT_CHARS:
+            kept[:] = [(kept[0] if kept else {}) | batch.word_places, batch.lattice]
         for i, (sizes, drawn, log_p, inclusion) in enumerate(batch.sample(samples)):
             ids, counts = batch.tokens(sizes, pieces.byte_ids)
             rows = np.flatnonzero(drawn | (~batch.some if i == 0 else False))
@@ -322,17 +338,17 @@ def encode_texts(docs: DataFrame, pieces: Pieces, samples: int = 2) -> DataFrame
                 names=[c.split()[0] for c in COLUMNS.split(", ")])
 
     def run(batches):
-        keys, texts, size = [], [], 0
+        keys, texts, size, kept = [], [], 0, []
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if size + len(text or "") > BATCH_CHARS and keys:
-                    yield from encode(keys, texts)
+                    yield from encode(keys, texts, kept)
                     keys, texts, size = [], [], 0
                 keys.append(key)
                 texts.append(text or "")
                 size += len(text or "")
         if keys:
-            yield from encode(keys, texts)
+            yield from encode(keys, texts, kept)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, COLUMNS)
 
