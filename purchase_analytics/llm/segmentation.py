@@ -28,9 +28,9 @@ from purchase_analytics.llm.common import read_table
 # Pieces don't reach over a space or line break, nor over the end of 64 characters without one.
 WORD = re.compile(r" [^ \n]{0,63}|\n|[^ \n]{1,64}")
 LONGEST = 16
-BATCH_CHARS = 1_500_000
+BATCH_CHARS = 400_000
 # Characters of known words that a task keeps for its later batches.
-KEPT_CHARS = 1_200_000
+KEPT_CHARS = 500_000
 FALLBACK = -1
 
 COLUMNS = ("doc_id bigint, sample int, n_tokens bigint, ids array<int>, log_probability double, "
