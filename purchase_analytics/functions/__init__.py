@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs (all built-in Spark functions)."""
 
 from purchase_analytics.functions.scalars import (
-    PAID_STATUSES, end_of_day_ts, event_order, event_time, is_paid_status, parses_as_money,
-    resolve_subsidiary, to_money, utc_date, utc_iso_seconds,
+    PAID_STATUSES, end_of_day_ts, event_order, is_paid_status, parses_as_money,
+    to_money, utc_date, utc_iso_seconds,
 )

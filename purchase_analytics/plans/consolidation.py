@@ -40,17 +40,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from purchase_analytics.functions.scalars import (event_order, event_time, is_paid_status,
-                                                  resolve_subsidiary, to_money)
+from purchase_analytics.functions.scalars import (event_order, is_paid_status,
+                                                  to_money)
 from purchase_analytics.plans.latest_state import latest_state, refresh_state, seeds_from_state
 from purchase_analytics.plans.reports import latest_version
 from purchase_analytics.session import checkpoint_root, new_work_dir
 from purchase_analytics.sources.history_store import write_history
 from purchase_analytics.sources.schemas import (BUSINESS_COLUMNS, SNAPSHOT_COLUMNS,
                                                 SNAPSHOT_SCHEMA, SOURCE_TS_COLUMNS)
-from purchase_analytics.sources.state_store import read_state, write_state
-from purchase_analytics.sources.tables import (as_date, read_history, read_path, read_table,
-                                               table_path)
+from purchase_analytics.sources.state_store import outdate_copies, read_state, write_state
+from purchase_analytics.sources.tables import (as_date, conform_feed, read_history, read_path,
+                                               read_table, table_path)
 
 MODES = ("changes", "full", "adjacent")
 FIRST_DAY = dt.date(2023, 4, 1)
@@ -76,27 +76,26 @@ def _landing(df: DataFrame, start, end) -> DataFrame:
 def tag_feeds(purchases: DataFrame, items: DataFrame, extra: DataFrame, start, end) -> DataFrame:
     """The three feeds in one shape, tagged 'p', 'i' or 'e', restricted to [start, end].
 
-    Rows with a NULL key are left out (validation reports them). Optional columns
-    a feed lacks become typed NULLs, and the event time is whichever supported
-    time column the feed has.
+    Rows with a NULL key are left out (validation reports them). Feeds may use any of
+    the known column names.
     """
-    p = _landing(purchases, start, end)
-    i = _landing(items, start, end)
-    e = _landing(extra, start, end)
+    p = _landing(conform_feed(purchases, "purchase_feed", complete=False), start, end)
+    i = _landing(conform_feed(items, "item_feed", complete=False), start, end)
+    e = _landing(conform_feed(extra, "extra_info_feed", complete=False), start, end)
     common = [F.col("purchase_id").cast("string").alias("purchase_id"),
               F.col("transaction_date").alias("snapshot_date")]
-    p_rows = p.select(*common, F.lit("p").alias("src"), event_time(p).alias("ts"),
+    p_rows = p.select(*common, F.lit("p").alias("src"), F.col("event_ts").alias("ts"),
                       F.col("event_id").cast("long").alias("event_id"),
                       *[_available(p, c, t) for c, t in PURCHASE_FIELDS.items()],
                       F.lit(None).cast("string").alias("subsidiary"))
-    i_rows = i.select(*common, F.lit("i").alias("src"), event_time(i).alias("ts"),
+    i_rows = i.select(*common, F.lit("i").alias("src"), F.col("updated_at").alias("ts"),
                       F.col("event_id").cast("long").alias("event_id"),
                       *[F.lit(None).cast(t).alias(c) for c, t in PURCHASE_FIELDS.items()],
                       F.lit(None).cast("string").alias("subsidiary"))
-    e_rows = e.select(*common, F.lit("e").alias("src"), event_time(e).alias("ts"),
+    e_rows = e.select(*common, F.lit("e").alias("src"), F.col("ingestion_ts").alias("ts"),
                       F.col("event_id").cast("long").alias("event_id"),
                       *[F.lit(None).cast(t).alias(c) for c, t in PURCHASE_FIELDS.items()],
-                      resolve_subsidiary(e).alias("subsidiary"))
+                      F.col("subsidiaria").alias("subsidiary"))
     return p_rows.unionByName(i_rows).unionByName(e_rows)
 
 
@@ -272,12 +271,15 @@ def rebuild_days(spark: SparkSession, purchases: str, items: str, extra: str, hi
     rows = consolidate(*_feeds(spark, purchases, items, extra), read_history(spark, history),
                        start, end, mode, state=known)
     days = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+    if state:
+        # First, so that a run that breaks off leaves no copy that the new history contradicts.
+        version = outdate_copies(spark, state, start)
     written = write_history(rows, target, rebuild_dates=days)
     if state:
         base = known if known is not None else latest_state(read_history(spark, history), before)
         fresh = read_history(spark, target).filter(
             F.col("snapshot_date").between(F.lit(start), F.lit(end)))
-        write_state(refresh_state(base, fresh), state, end)
+        write_state(refresh_state(base, fresh), state, end, version)
     return written
 
 

@@ -118,17 +118,18 @@ def feed_volume_latency_by_day(feeds: dict[str, DataFrame]) -> DataFrame:
     """Volume, missing keys and times, and landing latency per feed and day.
 
     Latency is the end of the landing day (23:59:59 UTC) minus the event time,
-    in whole seconds; negative when the event time is later.
+    in seconds; negative when the event time is later. The mean keeps fractions, the
+    greatest latency is rounded up.
     """
     events = tagged_events(feeds)
-    latency = (F.unix_seconds(end_of_day_ts(F.col("transaction_date")))
-               - F.unix_seconds(F.col("event_time")))
+    latency = (F.unix_micros(end_of_day_ts(F.col("transaction_date")))
+               - F.unix_micros(F.col("event_time")))
     return events.groupBy("source", "transaction_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("purchase_id").isNull()).alias("null_keys"),
         F.count_if(F.col("event_time").isNull()).alias("null_times"),
-        F.avg(latency).alias("avg_latency_s"),
-        F.max(latency).cast("long").alias("max_latency_s"))
+        (F.avg(latency) / 1_000_000).alias("avg_latency_s"),
+        F.ceil(F.max(latency) / 1_000_000).cast("long").alias("max_latency_s"))
 
 
 def late_event_report(feeds: dict[str, DataFrame], min_days: int = 2) -> DataFrame:
@@ -344,9 +345,9 @@ FEED_VOLUME_LATENCY_BY_DAY_SQL = f"""
 SELECT source, transaction_date, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE purchase_id IS NULL) AS null_keys,
        COUNT(*) FILTER (WHERE event_time IS NULL) AS null_times,
-       AVG(lat) AS avg_latency_s, MAX(lat) AS max_latency_s
-FROM (SELECT *, (epoch_us(CAST(transaction_date AS TIMESTAMP)) // 1000000 + 86399)
-                - epoch_us(event_time) // 1000000 AS lat
+       AVG(lat) / 1000000 AS avg_latency_s, CAST(CEIL(MAX(lat) / 1000000) AS BIGINT) AS max_latency_s
+FROM (SELECT *, epoch_us(CAST(transaction_date AS TIMESTAMP)) + 86399000000
+                - epoch_us(event_time) AS lat
       FROM ({TAGGED_EVENTS_SQL}))
 GROUP BY 1, 2
 """

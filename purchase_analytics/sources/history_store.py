@@ -3,8 +3,7 @@
 Partitions are replaced whole: a write replaces exactly the dates it carries
 (dynamic partition overwrite) and leaves every other date untouched, so a rerun
 of a day gives the same table. Dates a run was asked to rebuild but which came
-out empty are overwritten with an empty file set, so stale rows cannot survive a
-rerun. Output files are balanced by Spark's rebalance hint instead of forcing one
+out empty are removed, so stale rows cannot survive a rerun. Output files are balanced by Spark's rebalance hint instead of forcing one
 task per date, which would not scale with the size of a day.
 """
 
@@ -38,10 +37,13 @@ def partition_dates(spark: SparkSession, table: str, column: str = "snapshot_dat
 
 
 def clear_partition(spark: SparkSession, table: str, day) -> None:
-    """Replace one date partition with no rows."""
+    """Replace one date partition with no rows, then remove the empty folder just written."""
     body = [f for f in SNAPSHOT_SCHEMA.fields if f.name != "snapshot_date"]
     empty = spark.createDataFrame([], SNAPSHOT_SCHEMA).select(*[f.name for f in body])
-    empty.write.mode("overwrite").parquet(f"{table.rstrip('/')}/snapshot_date={as_date(day).isoformat()}")
+    folder = f"{table.rstrip('/')}/snapshot_date={as_date(day).isoformat()}"
+    empty.write.mode("overwrite").parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def write_history(df: DataFrame, table: str, rebuild_dates: Iterable = (),

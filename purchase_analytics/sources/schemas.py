@@ -44,6 +44,15 @@ EXTRA_FEED_SCHEMA = T.StructType([
     T.StructField("subsidiaria", T.StringType()),
 ])
 
+# Other names under which a feed may carry a column. A feed without any time column has
+# its events at the end of their landing day.
+TIME_NAMES = ("event_ts", "transaction_ts", "updated_at", "ingestion_ts")
+FEED_TIME = {"purchase_feed": "event_ts", "item_feed": "updated_at", "extra_info_feed": "ingestion_ts"}
+OTHER_NAMES = {**{time: TIME_NAMES for time in FEED_TIME.values()}, "subsidiaria": ("subsidiary",)}
+
+# Feed columns that may be missing; they read as NULL.
+OPTIONAL_COLUMNS = ("prod_item_id",)
+
 # The daily purchase history: one row per purchase and snapshot date.
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("purchase_id", T.StringType(), False),

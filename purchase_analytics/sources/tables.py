@@ -1,8 +1,8 @@
 """Readers for the input tables and the daily purchase history.
 
-Every reader applies the declared schema, so a drifting file fails loudly instead
-of silently changing types, and keeps the plan lazy so filters and column
-selections reach the Parquet scan.
+Every reader applies the declared schema and keeps the plan lazy, so filters and
+column selections reach the Parquet scan. Feeds may name some columns differently;
+a feed that lacks a column under all of its names raises.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_analytics.sources.schemas import SNAPSHOT_SCHEMA, TABLE_SCHEMAS, nullable
+from purchase_analytics.functions.scalars import end_of_day_ts
+from purchase_analytics.sources.schemas import (FEED_TIME, OPTIONAL_COLUMNS, OTHER_NAMES, SNAPSHOT_SCHEMA,
+                                                TABLE_SCHEMAS, nullable)
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,12 +29,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table (a file or a folder, partitioned or not) with its declared schema."""
+    if name in FEED_TIME:
+        stored = spark.read.parquet(path)
+        if not set(TABLE_SCHEMAS[name].names) <= set(stored.columns):
+            return conform_feed(stored, name)
     return spark.read.schema(nullable(TABLE_SCHEMAS[name])).parquet(path)
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table registered in the catalog, by name."""
-    return spark.table(name)
+def conform_feed(feed: DataFrame, name: str, complete: bool = True) -> DataFrame:
+    """A feed with its declared column names and types, whichever of the known names it uses.
+
+    A column missing under all of its names raises, or is NULL unless the feed must be ``complete``.
+    """
+    columns = []
+    for field in TABLE_SCHEMAS[name].fields:
+        names = [n for n in (field.name, *OTHER_NAMES.get(field.name, ())) if n in feed.columns]
+        if names:
+            value = F.col(names[0]).try_cast(field.dataType)
+        elif field.name == FEED_TIME[name]:
+            value = end_of_day_ts(F.col("transaction_date").try_cast("date"))
+        elif field.name in OPTIONAL_COLUMNS or not complete:
+            value = F.lit(None).cast(field.dataType)
+        else:
+            raise ValueError(f"{name} has no column {field.name}; it has {', '.join(feed.columns)}")
+        columns.append(value.alias(field.name))
+    return feed.select(columns)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -52,11 +73,6 @@ def filter_landing_day(df: DataFrame, day: str | dt.date) -> DataFrame:
     return df.filter(F.col("transaction_date") == F.lit(as_date(day)))
 
 
-def read_feed_day(spark: SparkSession, path: str, name: str, day: str | dt.date) -> DataFrame:
-    """Rows of one feed whose ``transaction_date`` is ``day``."""
-    return filter_landing_day(read_path(spark, path, name), day)
-
-
 def empty_history(spark: SparkSession) -> DataFrame:
     """A typed, empty history: the prior state of a first run."""
     return spark.createDataFrame([], SNAPSHOT_SCHEMA)

@@ -93,7 +93,8 @@ def run_dedup_resends_stream(spark: SparkSession, source: str, table: str, check
 
     Copies are rows equal in every column but ``transaction_date``. Within a
     micro-batch copies collapse to the one with the smallest landing day; across
-    batches an event already in the sink is never emitted again. The sink is
+    batches an event already in the sink is only written again if this copy landed
+    earlier, and readers take the earliest. The sink is
     partitioned by the event's own date and the batch id: copies share their
     event time, so a batch only looks up the dates it carries, and a replayed
     batch overwrites exactly its own output.
@@ -102,19 +103,21 @@ def run_dedup_resends_stream(spark: SparkSession, source: str, table: str, check
     content = [c for c in events.columns if c != "transaction_date"]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        firsts = (batch.groupBy(*content).agg(F.min("transaction_date").alias("transaction_date"))
-                  .withColumn("event_date", utc_date(F.col("event_ts"))).persist())
+        fresh = (batch.groupBy(*content).agg(F.min("transaction_date").alias("transaction_date"))
+                 .withColumn("event_date", utc_date(F.col("event_ts"))).persist())
+        firsts = fresh
         session = batch.sparkSession
         if path_exists(session, table):
-            dates = partition_filter("event_date", touched_values(firsts, "event_date"))
+            dates = partition_filter("event_date", touched_values(fresh, "event_date"))
             seen = (session.read.parquet(table).filter((F.col("batch_id") < batch_id) & dates)
-                    .select(*content))
-            cond = [firsts[c].eqNullSafe(seen[c]) for c in content]
-            firsts = firsts.join(seen, cond, "left_anti")
+                    .select(*content, F.col("transaction_date").alias("seen_date")))
+            cond = [fresh[c].eqNullSafe(seen[c]) for c in content]
+            cond.append(seen["seen_date"] <= F.coalesce(fresh["transaction_date"], seen["seen_date"]))
+            firsts = fresh.join(seen, cond, "left_anti")
         (firsts.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(table))
-        firsts.unpersist()
+        fresh.unpersist()
 
     _run(events.writeStream.foreachBatch(emit), checkpoint)
 
@@ -123,7 +126,9 @@ def read_dedup_resends(spark: SparkSession, table: str) -> DataFrame:
     schema = TABLE_SCHEMAS["purchase_feed"]
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    content = [c for c in schema.names if c != "transaction_date"]
+    earliest = spark.read.parquet(table).groupBy(*content).agg(F.min("transaction_date").alias("transaction_date"))
+    return earliest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 # Paid events -------------------------------------------------------------------

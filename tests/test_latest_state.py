@@ -120,3 +120,29 @@ def test_stream_keeps_the_state_current(spark, sf0001, tmp_path):
     newest = state_dates(spark, state)[-1]
     assert normalize(spark_rows(read_state(spark, state, newest))) == \
         normalize(spark_rows(latest_state(read_history(spark, target), newest)))
+
+
+def test_late_rebuild_outdates_the_copies_after_it(spark, sf0001, tmp_path):
+    """Days 1 to 5, a late buyer change on day 2, a rebuild, then day 5 again: as without state."""
+    days = [DAY + dt.timedelta(days=k) for k in range(5)]
+    tables = {}
+    for use_state in (True, False):
+        work = tmp_path / str(use_state)
+        target, state = str(work / "history"), str(work / "state") if use_state else None
+        feeds = {n: str(work / n) for n in FEEDS}
+        for name, path in feeds.items():
+            read_table(spark, sf0001, name).filter(F.col("transaction_date") <= F.lit(days[-1])).write.parquet(path)
+        for day in days:
+            C.consolidate_day(spark, *feeds.values(), target, target, day, state=state)
+        late = (read_table(spark, sf0001, "purchase_feed").filter(F.col("transaction_date") == F.lit(days[1]))
+                .dropna(subset=["event_ts"]).withColumn("event_id", F.col("event_id") + 10 ** 9)
+                .withColumn("event_ts", F.col("event_ts") + F.expr("interval 10 days"))
+                .withColumn("buyer_id", F.lit("late-buyer")))
+        late.write.mode("append").parquet(feeds["purchase_feed"])
+        C.backfill(spark, *feeds.values(), target, target, days[1], days[-1], state=state)
+        C.consolidate_day(spark, *feeds.values(), target, target, days[-1], state=state)
+        tables[use_state] = normalize(spark_rows(read_history(spark, target)))
+        if state:
+            assert state_dates(spark, state) == [days[0], days[-1]]
+    assert tables[True] == tables[False]
+    assert any("late-buyer" in row for row in tables[True])

@@ -63,3 +63,11 @@ def test_paid_events_over_several_batches(spark, sf0001, tmp_path):
         _land(spark, sf0001, "purchase_feed", landing, step)
         SF.run_paid_events_stream(spark, landing, table, ck, max_files=1)
     assert_same(SF.read_paid_events(spark, table), sf0001, SF.STREAMING_PAID_EVENTS_BY_DAY_SQL)
+
+
+def test_earliest_landing_day_wins_in_any_order(spark, sf0001, tmp_path):
+    landing, sink, ck = str(tmp_path / "feed"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    for step in ([6], [4], [5]):
+        _land(spark, sf0001, "purchase_feed", landing, step)
+        SF.run_dedup_resends_stream(spark, landing, sink, ck, max_files=1)
+    assert_same(SF.read_dedup_resends(spark, sink), sf0001, FD.DROP_RESENT_EVENTS_SQL)
