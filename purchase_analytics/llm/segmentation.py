@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -185,12 +186,13 @@ class Batch:
         self.texts = texts
         per_text = [WORD.findall(" " + t) if t else [] for t in texts]
         words = [w for found in per_text for w in found]
-        known = known or {}
-        self.word_places = {w: known.get(w, -1) for w in dict.fromkeys(words)}
-        new = [w for w, place in self.word_places.items() if place < 0]
-        self.lattice = Lattice(new, pieces, base)
-        self.word_places.update(zip(new, self.lattice.starts.tolist()))
-        word = np.fromiter(map(self.word_places.__getitem__, words), np.int64, len(words))
+        word = np.fromiter(map((known or {}).get, words, repeat(-1)), np.int64, len(words))
+        fresh = np.flatnonzero(word < 0)
+        unknown = [words[i] for i in fresh.tolist()]
+        self.new_places = dict.fromkeys(unknown)
+        self.lattice = Lattice(list(self.new_places), pieces, base)
+        self.new_places = dict(zip(self.new_places, self.lattice.starts.tolist()))
+        word[fresh] = np.fromiter(map(self.new_places.__getitem__, unknown), np.int64, len(unknown))
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.word_starts = np.cumsum(sizes) - sizes
         self.row = np.repeat(word - self.word_starts, sizes) + np.arange(sizes.sum())
@@ -323,7 +325,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, samples: int = 2) -> DataFrame
     def encode(keys, texts, kept):
         batch = Batch(keys, texts, pieces, *kept)
         if not kept or len(batch.lattice.left) < KEPT_CHARS:
-            kept[:] = [(kept[0] if kept else {}) | batch.word_places, batch.lattice]
+            kept[:] = [(kept[0] if kept else {}) | batch.new_places, batch.lattice]
         for i, (sizes, drawn, log_p, inclusion) in enumerate(batch.sample(samples)):
             ids, counts = batch.tokens(sizes, pieces.byte_ids)
             rows = np.flatnonzero(drawn | (~batch.some if i == 0 else False))
