@@ -58,14 +58,6 @@ class WorkTables:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def drop(self, *names: str) -> None:
-        """Remove tables that this run wrote and no longer reads."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for name in names:
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-            path.getFileSystem(conf).delete(path, True)
-
 
 def arrow_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema,
                rows_of: Callable[..., None], flush_at: int = 200_000) -> Iterator[pa.RecordBatch]:
