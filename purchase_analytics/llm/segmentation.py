@@ -29,9 +29,9 @@ from purchase_analytics.llm.common import read_table
 # Pieces don't reach over a space or line break, nor over the end of 64 characters without one.
 WORD = re.compile(r" [^ \n]{0,63}|\n|[^ \n]{1,64}")
 LONGEST = 16
-BATCH_CHARS = 400_000
+BATCH_CHARS = 200_000
 # Characters of known words that a task keeps for its later batches.
-KEPT_CHARS = 500_000
+KEPT_CHARS = 250_000
 FALLBACK = -1
 
 COLUMNS = ("doc_id bigint, sample int, n_tokens bigint, ids array<int>, log_probability double, "
@@ -342,7 +342,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, samples: int = 2) -> DataFrame
     def run(batches):
         keys, texts, size, kept = [], [], 0, []
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for key, text in zip(batch.column(0).to_pylist(), (t.as_py() for t in batch.column(1))):
                 if size + len(text or "") > BATCH_CHARS and keys:
                     yield from encode(keys, texts, kept)
                     keys, texts, size = [], [], 0
