@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +38,19 @@ COLUMNS = ("doc_id bigint, sample int, n_tokens bigint, ids array<int>, log_prob
            "log_inclusion double, exact boolean")
 
 
-def noise(keys: np.ndarray, places: np.ndarray, salt: int) -> np.ndarray:
-    """Uniform numbers in (0, 1) that follow from key, place and salt alone."""
-    x = keys + (places.astype(np.uint64) * np.uint64(64) + np.uint64(salt)) * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+STEP = 0x9E3779B97F4A7C15
+
+
+def noise(seeds: np.ndarray, salt: int) -> np.ndarray:
+    """Uniform numbers in (0, 1) that follow from seed and salt alone."""
+    x = seeds + np.uint64(salt * STEP % 2 ** 64)
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
     x ^= x >> np.uint64(31)
-    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / 2 ** 53
+    x >>= np.uint64(11)
+    return (x.astype(np.float64) + 0.5) / 2 ** 53
 
 
 class Pieces:
@@ -62,7 +68,7 @@ class Pieces:
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
-        self.bytes_of = [b""] * size
+        self.bytes_of = np.full(size, b"", object)
         self.byte_ids = np.zeros(256, np.int32)
         texts, ids = [], []
         for i in range(size):
@@ -74,7 +80,11 @@ class Pieces:
                 texts.append(piece.replace("▁", " "))
                 ids.append(i)
                 self.bytes_of[i] = texts[-1].encode()
-        hashes = np.array([self.hash_of(t) for t in texts], np.uint64)
+        prefixes = [self.prefix_hashes(t) for t in texts]
+        hashes = np.array([p[-1] for p in prefixes], np.uint64)
+        # Whether a hash may belong to the beginning of a longer piece, by its 20 leading bits.
+        self.longer = np.zeros(1 << 20, bool)
+        self.longer[[h >> 44 for p in prefixes for h in p[:-1]]] = True
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int32)[order]
         if (self.hashes[1:] == self.hashes[:-1]).any():
@@ -82,21 +92,22 @@ class Pieces:
         rank = np.array([-model.get_score(int(i)) for i in self.ids])
         weight = (1 / (np.argsort(np.argsort(rank, kind="stable"), kind="stable") + 10.0)) ** sharpness
         self.weights = weight / weight.sum()
-        # The 22 leading bits of a hash lead to the first piece that has them.
-        slot = (self.hashes >> np.uint64(42)).astype(np.int64)
+        # The 20 leading bits of a hash lead to the first piece that has them.
+        slot = (self.hashes >> np.uint64(44)).astype(np.int64)
         self.most = int(np.bincount(slot).max())
-        self.slots = np.full(1 << 22, -1, np.int32)
+        self.slots = np.full(1 << 20, -1, np.int32)
         self.slots[slot[::-1]] = np.arange(len(slot), dtype=np.int32)[::-1]
 
-    def hash_of(self, text: str) -> int:
-        value = 0
+    def prefix_hashes(self, text: str) -> list[int]:
+        """Hashes of the text's first character, first two characters and so on."""
+        values = [0]
         for char in text:
-            value = ((value + ord(char) + 1) * int(self.FACTOR)) % 2 ** 64
-        return value
+            values.append(((values[-1] + ord(char) + 1) * int(self.FACTOR)) % 2 ** 64)
+        return values[1:]
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes belong to pieces, and the places of these pieces."""
-        piece = self.slots[(hashes >> np.uint64(42)).astype(np.int64)]
+    def find(self, hashes: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes, with their leading bits in ``slots``, belong to pieces, and to which."""
+        piece = self.slots[slots]
         hit = np.flatnonzero(piece >= 0)
         piece, wanted = piece[hit], hashes[hit]
         for _ in range(self.most - 1):
@@ -104,9 +115,9 @@ class Pieces:
         same = self.hashes[piece] == wanted
         return hit[same], piece[same]
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: list[int] | np.ndarray) -> bytes:
         """The text of a piece sequence in UTF-8, without the space put before it."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:]
+        return b"".join(self.bytes_of[ids].tolist())[1:]
 
 
 class Lattice:
@@ -114,100 +125,127 @@ class Lattice:
 
     A character's pieces stand in a row at ``rows[character]``, one place for each length
     that fits in the rest of the word. Characters equally far from the end of their word
-    have rows of equal length, side by side, and are worked out together. ``base`` is the
-    lattice of earlier texts, which goes before the new words.
+    have rows of equal length, side by side, and are worked out together. Words are added
+    at the end, and the last ones can be taken off again.
     """
 
-    def __init__(self, words: list[str], pieces: Pieces, base: Lattice | None = None):
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.places: dict[str, int] = {}
+        self.n_chars = self.n_ways = 0
+        self.left, self.rows = np.empty(0, np.uint8), np.empty(0, np.int32)
+        self.ids, self.upto, self.chances = np.empty(0, np.int32), np.empty(0, np.float32), np.empty(0, np.float32)
+
+    def append(self, name: str, used: int, values: np.ndarray) -> None:
+        """Put values behind the ``used`` first ones of an array, with room for more of them."""
+        array = getattr(self, name)
+        if used + len(values) > len(array):
+            array = np.empty((used + len(values)) * 5 // 4, array.dtype)
+            array[:used] = getattr(self, name)[:used]
+            setattr(self, name, array)
+        array[used:used + len(values)] = values
+
+    def take_off(self, words: list[str], n_chars: int, n_ways: int) -> None:
+        """Forget the words added since the lattice had these sizes."""
+        for word in words:
+            del self.places[word]
+        self.n_chars, self.n_ways = n_chars, n_ways
+
+    def add(self, words: list[str]) -> None:
+        """Work out the pieces of new, distinct words."""
+        if not words:
+            return
+        pieces = self.pieces
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        self.starts = np.cumsum(sizes + 1) - sizes - 1
+        starts = np.cumsum(sizes + 1) - sizes - 1
         chars = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         chars += np.uint64(1)
         n = len(chars)
-        self.left = np.repeat(self.starts + sizes, sizes + 1) - np.arange(n)  # characters up to the word's end
-        self.width = np.minimum(self.left, LONGEST)
-        order = np.argsort(self.left.astype(np.uint8), kind="stable")
-        ends = np.cumsum(self.width[order])
-        self.rows = np.empty(n, np.int64)
-        self.rows[order] = ends - self.width[order]
-        edges = np.searchsorted(self.left[order], np.arange(int(sizes.max(initial=0)) + 2))
-        weights = np.zeros(ends[-1] if n else 0)
-        self.ids = np.full(len(weights), FALLBACK, np.int32)
-        hashes = np.zeros(n, np.uint64)
-        for size in range(1, min(LONGEST, len(edges) - 2) + 1):
-            at = order[edges[size]:]
-            now = hashes[edges[size]:]
-            now += chars[at + (size - 1)]
-            now *= pieces.FACTOR
-            hit, piece = pieces.find(now)
-            place = self.rows[at[hit]] + (size - 1)
+        left = (np.repeat(starts + sizes, sizes + 1) - np.arange(n)).astype(np.uint8)  # characters up to the word's end
+        order = np.argsort(left, kind="stable")
+        width = np.minimum(left, LONGEST)[order].astype(np.int64)
+        ends = np.cumsum(width)
+        rows = np.empty(n, np.int64)
+        rows[order] = ends - width
+        edges = np.concatenate([[0], np.cumsum(np.bincount(left))])
+        weights = np.zeros(ends[-1])
+        ids = np.full(len(weights), FALLBACK, np.int32)
+        at = np.flatnonzero(left)
+        single = rows[at]
+        hashes = np.zeros(len(at), np.uint64)
+        for size in range(1, LONGEST + 1):
+            hashes += chars[at + (size - 1)]
+            hashes *= pieces.FACTOR
+            slots = (hashes >> np.uint64(44)).astype(np.int64)
+            hit, piece = pieces.find(hashes, slots)
+            place = rows[at[hit]] + (size - 1)
             # The factor keeps products over long words within the range of floats.
             weights[place] = pieces.weights[piece] * 200.0 ** size
-            self.ids[place] = pieces.ids[piece]
-        single = self.rows[order[edges[1]:]] if len(edges) > 2 else np.empty(0, np.int64)
-        weights[single[self.ids[single] == FALLBACK]] = 2e-4
+            ids[place] = pieces.ids[piece]
+            on = np.flatnonzero(pieces.longer[slots] & (left[at] > size))
+            at, hashes = at[on], hashes[on]
+        weights[single[ids[single] == FALLBACK]] = 2e-4
         # Total weight of all ways from a character to its word's end, nearest to the end first.
         rest = np.ones(n)
-        self.upto = np.empty(len(weights), np.float32)
-        for left in range(1, len(edges) - 1):
-            at = order[edges[left]:edges[left + 1]]
+        upto = np.empty(len(weights), np.float32)
+        for most in range(1, len(edges) - 1):
+            at = order[edges[most]:edges[most + 1]]
             if not len(at):
                 continue
-            width = min(left, LONGEST)
-            part = slice(self.rows[at[0]], self.rows[at[0]] + width * len(at))
-            row = weights[part].reshape(-1, width)
-            for size in range(1, width + 1):
-                row[:, size - 1] *= rest[at + size]
-            upto = np.cumsum(row, axis=1)
-            rest[at] = upto[:, -1]
-            row /= upto[:, -1:]
+            wide = min(most, LONGEST)
+            part = slice(rows[at[0]], rows[at[0]] + wide * len(at))
+            row = weights[part].reshape(-1, wide)
+            row *= rest[at[:, None] + np.arange(1, wide + 1)]
+            sums = np.cumsum(row, axis=1)
+            total = sums[:, -1:].copy()
+            rest[at] = total[:, 0]
+            row /= total
             # The last possible piece takes what rounding leaves.
-            self.upto[part] = np.where(upto < upto[:, -1:], upto / upto[:, -1:], 2).ravel()
-        self.chances = weights.astype(np.float32)
-        if base is not None:
-            self.starts += len(base.left)
-            self.rows += len(base.ids)
-            for name in ("left", "width", "rows", "ids", "upto", "chances"):
-                setattr(self, name, np.concatenate([getattr(base, name), getattr(self, name)]))
+            upto[part] = np.where(sums < total, sums / total, 2).ravel()
+        self.places.update(zip(words, (starts + self.n_chars).tolist()))
+        self.append("left", self.n_chars, left)
+        self.append("rows", self.n_chars, rows + self.n_ways)
+        for name, values in (("ids", ids), ("upto", upto), ("chances", weights)):
+            self.append(name, self.n_ways, values)
+        self.n_chars += n
+        self.n_ways += len(ids)
 
     def dense(self, at: np.ndarray) -> np.ndarray:
         """The chances of pieces from some characters, by length; 0 beyond the word's end."""
         size = np.arange(LONGEST)
-        inside = size < self.width[at][:, None]
+        inside = size < self.left[at][:, None]
         return np.where(inside, self.chances[np.where(inside, self.rows[at][:, None] + size, 0)], 0)
 
 
 class Batch:
     """The texts of a batch as one array of characters, with k sampled segmentations."""
 
-    def __init__(self, keys: list, texts: list[str], pieces: Pieces,
-                 known: dict[str, int] | None = None, base: Lattice | None = None):
-        """``known``: where words of earlier batches stand in their lattice ``base``."""
+    def __init__(self, keys: list, texts: list[str], pieces: Pieces, lattice: Lattice | None = None):
+        """``lattice``: words of earlier batches, to which the new ones are added."""
         self.texts = texts
-        per_text = [WORD.findall(" " + t) if t else [] for t in texts]
-        words = [w for found in per_text for w in found]
-        word = np.fromiter(map((known or {}).get, words, repeat(-1)), np.int64, len(words))
-        fresh = np.flatnonzero(word < 0)
-        unknown = [words[i] for i in fresh.tolist()]
-        self.new_places = dict.fromkeys(unknown)
-        self.lattice = Lattice(list(self.new_places), pieces, base)
-        self.new_places = dict(zip(self.new_places, self.lattice.starts.tolist()))
-        word[fresh] = np.fromiter(map(self.new_places.__getitem__, unknown), np.int64, len(unknown))
+        self.lattice = lattice = lattice or Lattice(pieces)
+        words = list(chain.from_iterable(WORD.findall(" " + t) for t in texts if t))
+        self.new_words = list(set(words).difference(lattice.places))
+        lattice.add(self.new_words)
+        word = np.fromiter(map(lattice.places.__getitem__, words), np.int64, len(words))
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.word_starts = np.cumsum(sizes) - sizes
         self.row = np.repeat(word - self.word_starts, sizes) + np.arange(sizes.sum())
         lengths = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
         self.starts = np.cumsum(lengths) - lengths
         self.text = np.repeat(np.arange(len(texts)), lengths)
-        self.place = np.arange(len(self.text)) - self.starts[self.text]
         self.keys = np.array([xxhash.xxh64_intdigest(str(k)) for k in keys], np.uint64)
+        # A character's seed follows from its text's key and its place in the text.
+        stride = np.uint64(64 * STEP % 2 ** 64)
+        self.seeds = np.repeat(self.keys - self.starts.astype(np.uint64) * stride, lengths)
+        self.seeds += np.arange(len(self.text), dtype=np.uint64) * stride
         self.some = lengths > 0
 
     def walk(self, at: np.ndarray, sizes: np.ndarray, salt: int) -> None:
         """Choose pieces from the characters ``at`` to the end of their words."""
         while len(at):
             row = self.row[at]
-            drawn = noise(self.keys[self.text[at]], self.place[at], salt).astype(np.float32)
+            drawn = noise(self.seeds[at], salt).astype(np.float32)
             piece = self.lattice.rows[row]
             size = np.ones(len(at), np.int64)
             longer = np.flatnonzero(self.lattice.upto[piece] <= drawn)
@@ -228,7 +266,7 @@ class Batch:
         first = np.zeros((k, texts), np.int64)
         banned = np.zeros((k, texts, LONGEST), bool)
         alive, logs = np.zeros((k, texts), bool), np.zeros((k, texts))
-        value = -np.log(-np.log(noise(self.keys, np.zeros(texts, np.int64), 63)))
+        value = -np.log(-np.log(noise(self.keys, 63)))
         first[0], alive[0] = self.starts, self.some
         self.walk(self.word_starts, sizes[0], 0)
         for i in range(k):
@@ -240,7 +278,7 @@ class Batch:
             before = total[:-1] - total[np.searchsorted(at, self.starts)][text]
             logs[i] = np.bincount(text, chance, texts)
             # Mass of the other pieces at each choice that this sample made itself.
-            others, ways = 1 - share, lattice.width[row]
+            others, ways = 1 - share, np.minimum(lattice.left[row], LONGEST)
             start = np.flatnonzero((at == first[i, text]) & alive[i, text])
             free = lattice.dense(row[start]) * ~banned[i, text[start]]
             others[start] = free.sum(axis=1) - share[start]
@@ -248,7 +286,7 @@ class Batch:
             # What lies below exp(-60) of all ways can't win against the ways near the start.
             leaves = np.flatnonzero((before > -60) & (at >= first[i, text]) & alive[i, text] & (ways > 1) & (others > 1e-7))
             key, place = text[leaves], at[leaves]
-            delay = (np.log(-np.log(noise(self.keys[key], self.place[place], 32 + i)))
+            delay = (np.log(-np.log(noise(self.seeds[place], 32 + i)))
                      - before[leaves] - np.log(others[leaves]))
             options[i, place] = -np.logaddexp(-value[key], delay)
             best, source, place = self.best(options[:i + 1])
@@ -269,7 +307,7 @@ class Batch:
             banned[i + 1, moved, sizes[source, place].astype(np.int64) - 1] = True
             row = self.row[place]
             upto = np.cumsum(lattice.dense(row) * ~banned[i + 1, moved], axis=1, dtype=np.float64)
-            pick = noise(self.keys[moved], self.place[place], 16 + i) * upto[:, -1]
+            pick = noise(self.seeds[place], 16 + i) * upto[:, -1]
             size = (upto <= pick[:, None]).sum(axis=1) + 1
             sizes[i + 1, place] = size
             inner = (place + size)[lattice.left[row] > size]
@@ -302,7 +340,7 @@ class Batch:
         bare = np.flatnonzero(ids == FALLBACK)
         if len(bare):
             spelt = [(" " + self.texts[t])[p].encode("utf-8", "surrogatepass")
-                     for t, p in zip(text[bare].tolist(), self.place[at[bare]].tolist())]
+                     for t, p in zip(text[bare].tolist(), (at[bare] - self.starts[text[bare]]).tolist())]
             counts = np.ones(len(ids), np.int64)
             counts[bare] = [len(b) for b in spelt]
             fill = np.repeat(ids == FALLBACK, counts)
@@ -322,35 +360,35 @@ def encode_texts(docs: DataFrame, pieces: Pieces, samples: int = 2) -> DataFrame
     if not 1 <= samples <= 15:
         raise ValueError("samples must be from 1 to 15")
 
-    def encode(keys, texts, kept):
-        batch = Batch(keys, texts, pieces, *kept)
-        if not kept or len(batch.lattice.left) < KEPT_CHARS:
-            kept[:] = [(kept[0] if kept else {}) | batch.new_places, batch.lattice]
+    def encode(keys, texts, lattice):
+        sizes_before = lattice.n_chars, lattice.n_ways
+        batch = Batch(keys, texts, pieces, lattice)
         for i, (sizes, drawn, log_p, inclusion) in enumerate(batch.sample(samples)):
             ids, counts = batch.tokens(sizes, pieces.byte_ids)
             rows = np.flatnonzero(drawn | (~batch.some if i == 0 else False))
             ends = np.concatenate([[0], np.cumsum(counts)])
-            flat = ids.tolist()
-            exact = [pieces.decode(flat[ends[r]:ends[r + 1]]) == texts[r].encode("utf-8", "surrogatepass") for r in rows]
+            exact = [pieces.decode(ids[ends[r]:ends[r + 1]]) == texts[r].encode("utf-8", "surrogatepass") for r in rows]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.record_batch([
                 pa.array([keys[r] for r in rows], pa.int64()), pa.array(np.full(len(rows), i + 1), pa.int32()),
                 pa.array(counts[rows]), lists.take(pa.array(rows)), pa.array(log_p[rows]),
                 pa.array(np.where(batch.some, inclusion, 0.0)[rows]), pa.array(exact, pa.bool_())],
                 names=[c.split()[0] for c in COLUMNS.split(", ")])
+        if lattice.n_chars > KEPT_CHARS:
+            lattice.take_off(batch.new_words, *sizes_before)
 
     def run(batches):
-        keys, texts, size, kept = [], [], 0, []
+        keys, texts, size, lattice = [], [], 0, Lattice(pieces)
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), (t.as_py() for t in batch.column(1))):
                 if size + len(text or "") > BATCH_CHARS and keys:
-                    yield from encode(keys, texts, kept)
+                    yield from encode(keys, texts, lattice)
                     keys, texts, size = [], [], 0
                 keys.append(key)
                 texts.append(text or "")
                 size += len(text or "")
         if keys:
-            yield from encode(keys, texts, kept)
+            yield from encode(keys, texts, lattice)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, COLUMNS)
 
