@@ -161,8 +161,20 @@ def test_csv_dialect(spark, tmp_path):
     df = spark.createDataFrame([row], SNAPSHOT_SCHEMA).coalesce(1)
     path = str(tmp_path / "csv")
     write_csv(df, path)
-    (part,) = glob.glob(os.path.join(path, "*.csv"))
+    (part,) = glob.glob(os.path.join(path, "part-*"))
     raw = open(part, "rb").read()
     assert raw.startswith("﻿purchase_id;snapshot_date;".encode())
     assert b'55;20/01/2023;B001;;20/01/2023;;" PAID";true;NATIONAL;100.00;2023-01-20T10:05:00Z;;\n' in raw
     assert spark_rows(read_csv(spark, path)) == [row]
+
+
+def test_csv_keeps_any_text(spark, tmp_path):
+    from purchase_analytics.sources.schemas import SNAPSHOT_SCHEMA
+    from purchase_analytics.sources.snapshot_csv import read_csv, write_csv
+    # Made-up statuses with every character that the dialect uses itself.
+    texts = ["a\nb", "\n", "a\n\n\nb", "\r\nx\r", "c\rd", 'say "x";', '"', '""', "", " ", "\ta ", "a\\", '\\"', "#x", None, "é;\n\"\n"]
+    rows = [(str(i), dt.date(2023, 1, 20), "#" if i % 2 else None, None, None, None, t, None, t, None, None, None, None)
+            for i, t in enumerate(texts)]
+    path = str(tmp_path / "csv")
+    write_csv(spark.createDataFrame(rows, SNAPSHOT_SCHEMA).repartition(3), path)
+    assert sorted(spark_rows(read_csv(spark, path)), key=lambda r: int(r[0])) == rows
