@@ -21,11 +21,6 @@ def is_paid_status(status: Column) -> Column:
     return F.upper(status).isin(*PAID_STATUSES)
 
 
-def parses_as_money(value: Column) -> Column:
-    """Whether raw amount text, surrounding spaces ignored, is a decimal number."""
-    return F.trim(value).rlike(MONEY_PATTERN)
-
-
 def to_money(value: Column) -> Column:
     """Raw amount text as decimal(18,2), rounded half up; NULL for anything else.
 

@@ -24,11 +24,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def sort_report(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """A report in a fixed row order (mixed directions allowed, NULL placement explicit)."""
-    return df.orderBy(*order)
-
-
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group, numbered 1..n; ties never add rows.

@@ -4,13 +4,12 @@ Every day's consolidation needs each touched purchase's newest earlier row.
 Looking it up in the history reads every earlier partition, a cost that grows
 with days times purchases. The latest-state table holds one row per purchase,
 so a daily run reads a table proportional to the number of purchases, and
-matching it to the day's purchases needs no shuffle of the state when the
-day's key set is small enough to broadcast (its size is counted first; above
-the limit a shuffle join is used instead).
+Spark matches it to the day's purchases without shuffling it whenever it finds
+the day's key set small enough to broadcast.
 
 After each run the next copy is the previous copy without the purchases the
-run wrote, plus each written purchase's newest written row: a map-side
-anti-join and a union, followed by one full rewrite of the table.
+run wrote, plus each written purchase's newest written row: an anti-join and a
+union, followed by one full rewrite of the table.
 """
 
 from __future__ import annotations
@@ -25,17 +24,6 @@ from purchase_analytics.sources.schemas import SNAPSHOT_COLUMNS
 from purchase_analytics.sources.state_store import STATE_COLUMNS
 from purchase_analytics.sources.tables import as_date
 
-# Purchase keys broadcast to every task when matching them against the state:
-# about 100 MB of string ids at most. Larger key sets use a shuffle join.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def match_keys(rows: DataFrame, keys: DataFrame, how: str,
-               limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Join ``rows`` to a set of distinct purchase keys, broadcasting the keys when counted within ``limit``."""
-    side = F.broadcast(keys) if keys.count() <= limit else keys
-    return rows.join(side, "purchase_id", how)
-
 
 def latest_state(history: DataFrame, through) -> DataFrame:
     """Each purchase's newest history row dated on or before ``through``: builds a first copy."""
@@ -43,8 +31,7 @@ def latest_state(history: DataFrame, through) -> DataFrame:
     return latest_version(rows.select(*STATE_COLUMNS))
 
 
-def seeds_from_state(state: DataFrame, keys: DataFrame | None, start, mode: str,
-                     limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def seeds_from_state(state: DataFrame, keys: DataFrame | None, start, mode: str) -> DataFrame:
     """Seed rows for a run starting at ``start`` from the copy through ``start - 1``.
 
     ``changes`` takes the touched purchases' rows, ``full`` every row, and
@@ -55,18 +42,17 @@ def seeds_from_state(state: DataFrame, keys: DataFrame | None, start, mode: str,
     if mode == "adjacent":
         rows = rows.filter(F.col("snapshot_date") == F.lit(as_date(start) - dt.timedelta(days=1)))
     if keys is not None:
-        rows = match_keys(rows, keys, "left_semi", limit)
+        rows = rows.join(keys, "purchase_id", "left_semi")
     return rows.select(*[F.col(c) if c in STATE_COLUMNS else F.lit(None).cast("timestamp").alias(c)
                          for c in SNAPSHOT_COLUMNS])
 
 
-def refresh_state(previous: DataFrame, written: DataFrame,
-                  limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def refresh_state(previous: DataFrame, written: DataFrame) -> DataFrame:
     """The next copy: ``previous`` with the purchases in ``written`` replaced by their newest written row.
 
     ``written`` holds the history rows of the rebuilt days, all later than
     every row of ``previous``.
     """
     fresh = latest_version(written.select(*STATE_COLUMNS))
-    kept = match_keys(previous.select(*STATE_COLUMNS), fresh.select("purchase_id"), "left_anti", limit)
+    kept = previous.select(*STATE_COLUMNS).join(fresh.select("purchase_id"), "purchase_id", "left_anti")
     return kept.unionByName(fresh)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_analytics.operators.ranking import global_rank, top_k, top_n_per_group
+from purchase_analytics.session import checkpoint_root
 from purchase_analytics.sources.tables import as_date, read_table
 
 MONEY = "decimal(28,2)"
@@ -99,7 +100,9 @@ def producer_revenue_rank(purchase: DataFrame, product_item: DataFrame,
                           start=PERIOD_2021[0], end=PERIOD_2021[1]) -> DataFrame:
     """Every producer with its revenue rank; equal revenue shares a rank, NULL revenue last."""
     revenue = revenue_by_producer(released_in_period(purchase, start, end), product_item)
-    return global_rank(revenue, "faturamento", "revenue_rank").select(
+    checkpoint_root(purchase.sparkSession)
+    # The rank reads the revenue twice; the checkpoint holds one row per producer.
+    return global_rank(revenue.checkpoint(), "faturamento", "revenue_rank").select(
         "producer_id", "faturamento", "revenue_rank")
 
 

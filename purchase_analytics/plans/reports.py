@@ -129,18 +129,18 @@ def refund_rate_by_producer(history: DataFrame) -> DataFrame:
 
 def purchase_state_changes(history: DataFrame, start=CHANGES_FROM, end=CHANGES_TO) -> DataFrame:
     """Purchases new or changed between two dates, with the changed field names in order."""
-    before = state_as_of(history, start).select(
-        "purchase_id", *[F.col(c).alias(f"_a_{c}") for c in BUSINESS_COLUMNS])
-    after = state_as_of(history, end)
-    diffs = [F.when(~F.col(c).eqNullSafe(F.col(f"_a_{c}")), F.lit(c)) for c in BUSINESS_COLUMNS]
-    present = F.col("_present")
-    joined = after.join(before.withColumn("_present", F.lit(True)), "purchase_id", "left")
-    changed = F.array_compact(F.array(*diffs))
-    out = joined.select(
+    date, state = F.col("snapshot_date"), F.struct(*BUSINESS_COLUMNS)
+    # One pass finds both states: a purchase without a row up to ``start`` has no ``before``.
+    states = (history.filter(date <= F.lit(as_date(end))).groupBy("purchase_id")
+              .agg(F.max_by(state, F.when(date <= F.lit(as_date(start)), date)).alias("before"),
+                   F.max_by(state, date).alias("after")))
+    is_new = F.col("before").isNull()
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"after.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in BUSINESS_COLUMNS]))
+    out = states.select(
         "purchase_id",
-        F.when(present.isNull(), F.lit("new")).otherwise(F.lit("changed")).alias("change_kind"),
-        F.when(present.isNull(), F.array().cast("array<string>")).otherwise(changed)
-        .alias("changed_fields"))
+        F.when(is_new, F.lit("new")).otherwise(F.lit("changed")).alias("change_kind"),
+        F.when(is_new, F.array().cast("array<string>")).otherwise(changed).alias("changed_fields"))
     return out.filter((F.col("change_kind") == "new") | (F.size("changed_fields") > 0))
 
 

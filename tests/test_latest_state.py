@@ -54,9 +54,13 @@ def test_seeds_match_with_and_without_broadcast(spark, odd):
     keys = read_table(spark, odd, "purchase_feed").select(
         F.col("purchase_id").cast("string").alias("purchase_id")).dropna().distinct()
     for mode in C.MODES:
-        wide = seeds_from_state(state, keys, DAY, mode)
-        narrow = seeds_from_state(state, keys, DAY, mode, limit=0)
-        assert normalize(spark_rows(wide)) == normalize(spark_rows(narrow))
+        broadcast = normalize(spark_rows(seeds_from_state(state, keys, DAY, mode)))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            shuffled = normalize(spark_rows(seeds_from_state(state, keys, DAY, mode)))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert broadcast == shuffled
 
 
 def test_daily_runs_keep_the_state_current(spark, sf0001):
@@ -89,9 +93,7 @@ def test_refresh_replaces_only_written_purchases(spark, odd):
     written = C.consolidate(*_feeds(spark, odd), history, DAY, DAY)
     want = latest_state(history.filter(F.col("snapshot_date") <= F.lit(BEFORE)).unionByName(written),
                         DAY)
-    for limit in (0, 10 ** 6):
-        got = refresh_state(previous, written, limit=limit)
-        assert normalize(spark_rows(got)) == normalize(spark_rows(want))
+    assert normalize(spark_rows(refresh_state(previous, written))) == normalize(spark_rows(want))
 
 
 def test_only_the_exact_copy_is_used(spark, odd):
