@@ -29,7 +29,7 @@ from purchase_analytics.llm.common import read_table
 # Pieces don't reach over a space or line break, nor over the end of 64 characters without one.
 WORD = re.compile(r" [^ \n]{0,63}|\n|[^ \n]{1,64}")
 LONGEST = 16
-BATCH_CHARS = 200_000
+BATCH_CHARS = 400_000
 # Characters of known words that a task keeps for its later batches.
 KEPT_CHARS = 250_000
 FALLBACK = -1
@@ -228,7 +228,7 @@ class Batch:
         self.new_words = list(set(words).difference(lattice.places))
         lattice.add(self.new_words)
         word = np.fromiter(map(lattice.places.__getitem__, words), np.int64, len(words))
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        sizes = lattice.left[word].astype(np.int64)
         self.word_starts = np.cumsum(sizes) - sizes
         self.row = np.repeat(word - self.word_starts, sizes) + np.arange(sizes.sum())
         lengths = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
