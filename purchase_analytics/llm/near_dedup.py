@@ -6,6 +6,10 @@ four form a region; inside it a document is compared with the neighbour that sha
 its longest prefix, so that crowded regions are searched at a greater depth by
 themselves, and with the region's most typical member. Candidates are confirmed on
 the full shingle sets, and confirmed links are followed to connected components.
+
+Regions whose members are then still in several components are searched completely:
+every pair from different components is either compared or ruled out by its rare
+shingles.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ SET_SCHEMA = pa.schema([("doc", pa.int64()), ("tag", pa.int64()), ("n_shingles",
 
 # Documents whose sets one task compares with that of one document.
 SENDERS_PER_TASK = 1_000
+# Shingles on each side of the blocks in which an open region is searched.
+BLOCK_SHINGLES = 300_000
 
 
 def shingle_hashes(body: bytes, words_each: int) -> np.ndarray:
@@ -187,6 +193,113 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words_each: int, percent:
             .mapInArrow(compare, "doc bigint, other bigint"))
 
 
+def open_regions(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of regions that hold several groups, dealt out to blocks: region, row, col, doc, comp, stray.
+
+    ``sets`` has doc, n_shingles and minima, ``groups`` the component of each linked doc.
+    Members outside the region's largest group are strays. A region's blocks pair each
+    part of its strays with each part of all its members.
+    """
+    region = F.xxhash64("tree", *ORDER_KEYS[:LEAD // 2])
+    # The same documents often meet in several orders; one region is enough for them.
+    members = (sorted_signatures(sets).select(region.alias("region"), "doc").groupBy("region")
+               .agg(F.sort_array(F.collect_list("doc")).alias("docs")).where(F.size("docs") > 2)
+               .select(F.xxhash64("docs").alias("region"), "docs").dropDuplicates(["region"])
+               .select("region", F.explode("docs").alias("doc")))
+    placed = sets.select("doc", "n_shingles").join(groups, "doc", "left").select(
+        "doc", "n_shingles", F.coalesce("component", "doc").alias("comp"))
+    members = members.join(placed, "doc")
+    sizes = (members.groupBy("region", "comp").agg(F.sum("n_shingles").alias("size"))
+             .groupBy("region").agg(F.count("*").alias("groups"), F.sum("size").alias("total"),
+                                    F.max(F.struct("size", "comp")).alias("main"))
+             .where("groups > 1")
+             .select("region", F.col("main.comp").alias("main"),
+                     F.ceil((F.col("total") - F.col("main.size")) / BLOCK_SHINGLES).alias("rows"),
+                     F.ceil(F.col("total") / BLOCK_SHINGLES).alias("cols")))
+    row, col = F.pmod(F.xxhash64("doc"), F.col("rows")), F.pmod(F.xxhash64("doc"), F.col("cols"))
+    stray = F.col("comp") != F.col("main")
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("cols") - 1), lambda c: F.struct(
+        row.alias("row"), c.alias("col"), F.lit(True).alias("stray")))
+    down = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: F.struct(
+        r.alias("row"), col.alias("col"), (stray & (r == row)).alias("stray")))
+    return members.join(sizes, "region").select(
+        "region", "doc", "comp",
+        F.explode(F.when(stray, F.array_union(across, down)).otherwise(down)).alias("block")).select(
+        "region", "block.row", "block.col", "doc", "comp", "block.stray")
+
+
+def joining_links(sets: list[np.ndarray], groups: np.ndarray, stray: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Links that join the groups of a block wherever a stray is similar to another member.
+
+    Members that aren't strays are all in one group. A set that holds ``percent``
+    hundredths of another one has some of any ``100 - percent`` hundredths and one more
+    of its shingles, so the rarest ones tell which members to compare.
+    """
+    sizes = np.array([len(s) for s in sets])
+    _, codes, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+    stops, ends = np.cumsum(spread), np.cumsum(sizes)
+    central = np.add.reduceat(spread[codes], ends - sizes) / sizes
+    order = np.argsort(-central, kind="stable")
+    # A text that many were copied from shares most with the others, and joins them at once.
+    home = order[0] if stray.all() else np.flatnonzero(~stray)[0]
+    groups, links = groups.copy(), []
+    for turn, at in enumerate([order[0], *order[stray[order]]]):
+        if turn and groups[at] == groups[home]:
+            continue
+        own = codes[ends[at] - sizes[at]:ends[at]]
+        own = own[np.argsort(spread[own], kind="stable")]
+        rare = own[:sizes[at] - -(-percent * sizes[at] // 100) + 1]
+        if all(spread[rare] == 1):
+            continue
+        shared = np.bincount(np.concatenate([owners[stops[c] - spread[c]:stops[c]] for c in own]),
+                             minlength=len(sets))
+        near = np.flatnonzero((100 * shared >= percent * (sizes + sizes[at] - shared)) & (groups != groups[at]))
+        found, first = np.unique(groups[near], return_index=True)
+        links += [(int(at), int(other)) for other in near[first]]
+        groups[np.isin(groups, found)] = groups[at]
+    return links
+
+
+def links_in_blocks(docs: DataFrame, blocks: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Search each block of ``open_regions`` for links between its groups: doc, other."""
+    place = ["region", "row", "col"]
+    routes = blocks.groupBy("doc").agg(F.collect_list(F.struct(*place, "stray", "comp")).alias("routes"))
+    schema = pa.schema([*((c, pa.int64()) for c in place), ("stray", pa.bool_()), ("comp", pa.int64()),
+                        ("doc", pa.int64()), ("hashes", pa.binary())])
+
+    def send(batches):
+        def rows_of(out, doc, body, *routes):
+            hashes = shingle_hashes(body, words_each).tobytes()
+            for column, values in zip(out, (*routes, [doc] * len(routes[0]), [hashes] * len(routes[0]))):
+                column.extend(values)
+        return arrow_rows(batches, schema, rows_of, 1_000)
+
+    def search(batches):
+        def links(rows):
+            docs, comps, stray, sets = zip(*rows)
+            found = joining_links([np.frombuffer(s, np.uint64) for s in sets], np.array(comps), np.array(stray), percent)
+            return pa.record_batch([pa.array([docs[x[i]] for x in found], pa.int64()) for i in (0, 1)],
+                                   names=["doc", "other"])
+
+        rows, block = [], None
+        for batch in batches:
+            for *at, stray, comp, doc, hashes in zip(*(c.to_pylist() for c in batch.columns)):
+                if at != block and rows:
+                    yield links(rows)
+                    rows = []
+                block = at
+                rows.append((doc, comp, stray, hashes))
+        if rows:
+            yield links(rows)
+
+    sets = docs.join(routes.hint("merge"), "doc").select(
+        "doc", "body", *(f"routes.{c}" for c in [*place, "stray", "comp"])).mapInArrow(
+        send, "region bigint, row bigint, col bigint, stray boolean, comp bigint, doc bigint, hashes binary")
+    return sets.repartition(*place).sortWithinPartitions(*place).mapInArrow(search, "doc bigint, other bigint")
+
+
 def components(links: DataFrame, work: WorkTables) -> DataFrame:
     """The smallest reachable document of each linked one: doc, component.
 
@@ -237,7 +350,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     sets = work.save(shingle_sets(docs, words_each), "sets")
     # Equal sets are searched and compared once, under their smallest document.
     distinct = work.save(sets.where("set1 is not null").groupBy("set1", "set2").agg(
-        F.min("doc").alias("node"), F.first("minima").alias("minima")), "distinct")
+        F.min("doc").alias("node"), F.first("n_shingles").alias("n_shingles"),
+        F.first("minima").alias("minima")), "distinct")
     trees = sorted_signatures(distinct.select(F.col("node").alias("doc"), "minima"))
     keys = ["tree", *ORDER_KEYS]
     ranged = trees.repartitionByRange(
@@ -245,7 +359,13 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     pairs = work.save(neighbour_pairs(ranged), "pairs")
     links = confirmed_links(docs, pairs, words_each, percent)
     members = sets.join(distinct.select("set1", "set2", "node"), ["set1", "set2"], "left")
-    roots = components(links, work).withColumnRenamed("doc", "node")
+    groups = components(links, work)
+    blocks = work.save(open_regions(distinct.withColumnRenamed("node", "doc"), groups), "blocks")
+    more = work.save(links_in_blocks(docs, blocks, words_each, percent), "more-links")
+    if not more.isEmpty():
+        groups = components(groups.withColumnRenamed("component", "other").unionAll(more),
+                            WorkTables(spark, "near-dedup-groups"))
+    roots = groups.withColumnRenamed("doc", "node")
     return members.join(roots, "node", "left").select(
         "doc", "tag", "n_shingles", F.coalesce("component", "node", "doc").alias("component"))
 

@@ -118,6 +118,24 @@ def test_near_copies_form_the_exact_components(docs):
         i: (len(sets[i]), parent[i]) for i in sets}
 
 
+@pytest.mark.parametrize("block", [300_000, 4_000])
+def test_copies_meet_through_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    rng = random.Random(8)
+    # Made-up copies, each like the original but not like one another.
+    original = [f"w{rng.randrange(10 ** 6)}" for _ in range(300)]
+    texts = []
+    for i in range(120):
+        copy = list(original)
+        for at in range(i % 40, 300, 43):
+            copy[at] = f"new{i}x{at}"
+        texts.append(" ".join(copy))
+    texts[60] = " ".join(original)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = near_dedup.near_duplicates(docs, words_each=4)
+    assert {r["component"] for r in found.collect()} == {0}
+
+
 def test_empty_tables_and_null_ids(spark):
     none = spark.createDataFrame([], SCHEMA)
     odd = spark.createDataFrame([(None, "a b c", "", ""), (None, None, "", ""), (1, "a b c", "", "")], SCHEMA)
