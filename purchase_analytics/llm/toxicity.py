@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from purchase_analytics.llm.common import read_table
+from purchase_analytics.llm.common import arrow_rows, read_table
 
 # Labelled rows used as examples, at most about this many; all documents count for the rest.
 EXAMPLES = 50_000
@@ -45,34 +45,35 @@ def sample_labels(labels: DataFrame, limit: int) -> DataFrame:
 
 
 def stem_counts(docs: DataFrame, examples: DataFrame) -> DataFrame:
-    """Documents with each stem: in all, among clean and toxic examples, and in how many contexts.
+    """Documents with each stem: in all, and in how many surroundings among clean and toxic examples.
 
-    ``contexts`` has a bit for each of 62 groups of words that follow the stem in toxic
-    examples. Copies of one text add documents but hardly any contexts.
+    The surroundings are the three stems on each side of its first use in an example.
+    They differ between texts written apart and are the same in copies, which so count once.
     """
-    names = ["stem", "n", "clean", "toxic", "contexts"]
+    schema = pa.schema([("stem", pa.string()), ("toxic", pa.int32()), ("place", pa.int64()), ("n", pa.int64())])
 
     def count(batches):
-        for batch in batches:
-            seen = (Counter(), Counter(), Counter())
-            contexts: dict[str, int] = {}
-            for text, label in zip(*(c.to_pylist() for c in batch.columns)):
-                found = stems(text)
-                once = set(found)
-                seen[0].update(once)
-                if label is not None:
-                    seen[1 + label].update(once)
-                if label:
-                    for a, b in zip(found, [*found[1:], ""]):
-                        contexts[a] = contexts.get(a, 0) | 1 << xxhash.xxh32_intdigest(b) % 62
-            keys = list(seen[0])
-            yield pa.record_batch([pa.array(keys, pa.string()), *(
-                pa.array([c.get(k, 0) for k in keys], pa.int64()) for c in (*seen, contexts))], names=names)
-
-    rows = docs.join(F.broadcast(examples), "doc_id", "left").select("text", "toxic")
-    return rows.mapInArrow(count, "stem string, n bigint, clean bigint, toxic bigint, contexts bigint").groupBy(
-        "stem").agg(F.sum("n").alias("n"), F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
-                    F.bit_count(F.bit_or("contexts")).alias("contexts"))
+        seen: Counter = Counter()
+
+        def rows_of(out, text, label):
+            found = stems(text)
+            seen.update(set(found))
+            if label is None:
+                return
+            first = {stem: at for at, stem in reversed(list(enumerate(found)))}
+            places = [xxhash.xxh3_64_intdigest(" ".join(found[max(0, at - 3):at + 4])) >> 1 for at in first.values()]
+            for column, values in zip(out, (first, [label] * len(first), places, [0] * len(first))):
+                column.extend(values)
+
+        yield from arrow_rows(batches, schema, rows_of)
+        yield pa.record_batch([pa.array(list(seen), pa.string()), pa.nulls(len(seen), pa.int32()),
+                               pa.nulls(len(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())], schema=schema)
+
+    rows = docs.join(F.broadcast(examples), "doc_id", "left").select("text", F.col("toxic").cast("int"))
+    return (rows.mapInArrow(count, "stem string, toxic int, place bigint, n bigint")
+            .groupBy("stem", "toxic", "place").agg(F.sum("n").alias("n"))
+            .groupBy("stem").agg(F.sum("n").alias("n"), F.count_if(F.col("toxic") == 0).alias("clean"),
+                                 F.count_if(F.col("toxic") == 1).alias("toxic")))
 
 
 def indexed_stems(counts: DataFrame, n_docs: int, n_clean: int, n_toxic: int) -> dict[str, float]:
@@ -80,8 +81,7 @@ def indexed_stems(counts: DataFrame, n_docs: int, n_clean: int, n_toxic: int) ->
     if not n_clean or not n_toxic:
         return {}
     rate = n_toxic / (n_clean + n_toxic)
-    # Toxic documents count for no more than the contexts they show.
-    toxic = F.least("toxic", "contexts").cast("double")
+    toxic = F.col("toxic").cast("double")
     held = toxic + F.col("clean")
     surprise = 2 * (toxic * F.log(toxic / (held * rate)) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (held * (1 - rate)))).otherwise(0))
@@ -156,9 +156,11 @@ def fit_index(docs: DataFrame, labels: DataFrame, limit: int = EXAMPLES) -> Bloc
     says so. Without toxic examples every text scores 0.
     """
     examples = sample_labels(labels, limit)
-    sizes = {r["toxic"]: r["count"] for r in docs.join(F.broadcast(examples), "doc_id").groupBy("toxic").count().collect()}
-    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
-    idf = indexed_stems(stem_counts(docs, examples), docs.count(), clean, toxic)
+    texts = (docs.join(F.broadcast(examples), "doc_id").groupBy("toxic", F.xxhash64("text")).count()
+             .groupBy("toxic").agg(F.sum("count").alias("rows"), F.count("*").alias("distinct")))
+    sizes = {r["toxic"]: (r["rows"], r["distinct"]) for r in texts.collect()}
+    (clean, clean_texts), (toxic, toxic_texts) = sizes.get(0, (0, 0)), sizes.get(1, (0, 0))
+    idf = indexed_stems(stem_counts(docs, examples), docs.count(), clean_texts, toxic_texts)
     if not idf:
         return BlockMaxIndex([], {}, toxic / max(1, clean + toxic))
 

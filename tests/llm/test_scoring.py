@@ -63,6 +63,17 @@ def test_toxic_words_are_learned(spark):
     assert found[None] < 0.5
 
 
+def test_toxic_words_may_occur_in_clean_texts_and_their_copies(spark):
+    rng = random.Random(7)
+    # "grumbly" and "snarky" stand for insults in this made-up corpus.
+    texts = [f"{prose(rng, 5)} grumbly {prose(rng, 5)} snarky {prose(rng, 5)}" for _ in range(200)]
+    texts += [prose(rng, 5) + (" grumbly " if i < 1100 else " ") + prose(rng, 5) for i in range(1800)]
+    texts += [f"{prose(rng, 5)} snarky {prose(rng, 5)}"] * 1500
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(len(texts))], "doc_id bigint, toxic int")
+    assert {"grumb", "snark"} <= set(toxicity.fit_index(docs, labels).idf)
+
+
 def test_licences_by_family(spark):
     rng = random.Random(4)
     lines = {1: "Released under the MIT License.", 2: "Licensed under CC BY-NC 4.0.", 3: prose(rng, 30), 4: None}
