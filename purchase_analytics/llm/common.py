@@ -60,8 +60,12 @@ class WorkTables:
 
 
 def arrow_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema,
-               rows_of: Callable[..., None], flush_at: int = 200_000) -> Iterator[pa.RecordBatch]:
-    """Feed each input row to ``rows_of(out, *values)``, which appends to the column lists ``out``."""
+               rows_of: Callable[..., None], flush_at: int = 200_000,
+               at_end: Callable[[list[list]], None] | None = None) -> Iterator[pa.RecordBatch]:
+    """Feed each input row to ``rows_of(out, *values)``, which appends to the column lists ``out``.
+
+    ``at_end(out)`` adds what is left after the last row.
+    """
     out: list[list] = [[] for _ in schema]
     for batch in batches:
         for values in zip(*(column.to_pylist() for column in batch.columns)):
@@ -69,6 +73,8 @@ def arrow_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema,
             if len(out[0]) >= flush_at:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(out, schema)], schema=schema)
                 out = [[] for _ in schema]
+    if at_end:
+        at_end(out)
     if out[0]:
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(out, schema)], schema=schema)
 
