@@ -25,8 +25,9 @@ from purchase_analytics.llm.common import arrow_rows, read_table
 
 # Labelled rows used as examples, at most about this many; all documents count for the rest.
 EXAMPLES = 50_000
-# Stems in the index, at most.
-STEMS = 4_096
+# What a stem must tell about the label, as its log-likelihood ratio for each example. Weaker
+# ones say little, and as labels grow more and more of them are significant all the same.
+STRENGTH = 0.005
 NEIGHBOURS = 25
 BLOCK = 128
 
@@ -77,7 +78,10 @@ def stem_counts(docs: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def indexed_stems(counts: DataFrame, n_docs: int, n_clean: int, n_toxic: int) -> dict[str, float]:
-    """Stems that occur more often in toxic examples than chance allows, with their IDF."""
+    """Stems that tell toxic examples from clean ones, and not by chance, with their IDF.
+
+    Each of them takes several toxic examples, so the bound on examples is one on stems too.
+    """
     if not n_clean or not n_toxic:
         return {}
     rate = n_toxic / (n_clean + n_toxic)
@@ -85,9 +89,8 @@ def indexed_stems(counts: DataFrame, n_docs: int, n_clean: int, n_toxic: int) ->
     held = toxic + F.col("clean")
     surprise = 2 * (toxic * F.log(toxic / (held * rate)) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (held * (1 - rate)))).otherwise(0))
-    rows = (counts.where("toxic > 0").withColumn("surprise", surprise)
-            .where((toxic > held * rate) & (F.col("surprise") > 20))
-            .orderBy(F.desc("surprise"), "stem").limit(STEMS).collect())
+    least = max(20, STRENGTH * (n_clean + n_toxic))
+    rows = counts.where("toxic > 0").where((toxic > held * rate) & (surprise > least)).orderBy("stem").collect()
     return {r["stem"]: log((1 + n_docs) / (1 + r["n"])) + 1 for r in rows}
 
 
@@ -118,7 +121,7 @@ class BlockMaxIndex:
             at, weight = np.array([f[0] for f in found]), np.array([f[1] for f in found])
             top = np.zeros(self.blocks)
             np.maximum.at(top, at // BLOCK, weight)
-            self.postings[stem] = (at, weight, np.searchsorted(at, np.arange(self.blocks + 1) * BLOCK), top)
+            self.postings[stem] = (at, weight, at // BLOCK, top)
 
     def nearest(self, query: dict[str, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k examples nearest to the query; ties go to the first ones."""
@@ -127,16 +130,21 @@ class BlockMaxIndex:
             return np.empty(0, np.int64), np.empty(0)
         bounds = sum(w * top for w, _, _, _, top in terms)
         places, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(scores) == k and bounds[block] < scores[-1] - 1e-12:
+        order, done, some = np.argsort(-bounds, kind="stable"), 0, 4
+        while done < len(order):
+            bound = bounds[order[done]]
+            if bound <= 0 or len(scores) == k and bound < scores[-1] - 1e-12:
                 break
-            found = np.zeros(BLOCK)
-            for w, at, weight, starts, _ in terms:
-                part = slice(starts[block], starts[block + 1])
-                found[at[part] - block * BLOCK] += w * weight[part]
+            # Ever more blocks at once, so that a text no block can be ruled out for takes few steps.
+            wanted = np.zeros(self.blocks, bool)
+            wanted[order[done:done + some]] = True
+            done, some = done + some, some * 2
+            found = np.zeros(len(self.ids))
+            for w, at, weight, block, _ in terms:
+                part = wanted[block]
+                found[at[part]] += w * weight[part]
             hit = np.flatnonzero(found)
-            places = np.concatenate([places, hit + block * BLOCK])
-            scores = np.concatenate([scores, found[hit]])
+            places, scores = np.concatenate([places, hit]), np.concatenate([scores, found[hit]])
             best = np.lexsort((places, -scores.round(12)))[:k]
             places, scores = places[best], scores[best]
         return places, scores
@@ -153,8 +161,10 @@ def fit_index(docs: DataFrame, labels: DataFrame, limit: int = EXAMPLES) -> Bloc
 
     ``limit`` bounds the examples; only they are gathered, as small vectors. Labels
     other than 0 and 1 are left out, and a doc_id with several labels is toxic if one
-    says so. Without toxic examples every text scores 0.
+    says so. Without toxic examples every text scores 0. Of the documents, doc_id and text
+    are read.
     """
+    docs = docs.select("doc_id", "text")
     examples = sample_labels(labels, limit)
     texts = (docs.join(F.broadcast(examples), "doc_id").groupBy("toxic", F.xxhash64("text")).count()
              .groupBy("toxic").agg(F.sum("count").alias("rows"), F.count("*").alias("distinct")))

@@ -61,6 +61,29 @@ def test_toxic_words_are_learned(spark):
     found = {r["doc_id"]: r["toxicity"]["score"] for r in scored.collect()}
     assert all((found[i] >= 0.5) == (i % 5 == 0) for i in range(200, 300))
     assert found[None] < 0.5
+    # Other columns may have the names that the labels use.
+    clashing = docs.withColumnsRenamed({"score": "toxic"})
+    assert toxicity.fit_index(clashing, labels).idf == toxicity.fit_index(docs, labels).idf
+
+
+def test_the_search_does_not_slow_down_with_more_examples():
+    rng = random.Random(8)
+    idf = {f"s{i}": 1 + rng.random() for i in range(40)}
+    rows = [(i, i % 2, toxicity.vector(" ".join(rng.choices(list(idf), k=12)), idf)) for i in range(8_000)]
+    index = toxicity.BlockMaxIndex(rows, idf, 0.1)
+    # No block can be ruled out for a text that has all stems.
+    query = toxicity.vector(" ".join(idf), idf)
+    places, cosines = index.nearest(query, 10)
+    full = sorted((sum(w * r[2].get(s, 0) for s, w in query.items()) for r in rows), reverse=True)[:10]
+    assert cosines == pytest.approx(full) and len(set(places)) == 10
+
+
+def test_weak_stems_stay_out_however_many_labels(spark):
+    counts = [("trash", 500, 1, 90), ("thing", 9000, 3000, 420), ("mild", 900, 300, 41)]
+    for times in (1, 100):
+        rows = spark.createDataFrame([(s, n, clean * times, toxic * times) for s, n, clean, toxic in counts],
+                                     "stem string, n bigint, clean bigint, toxic bigint")
+        assert set(toxicity.indexed_stems(rows, 10_000, 9_000 * times, 1_000 * times)) == {"trash"}
 
 
 def test_toxic_words_may_occur_in_clean_texts_and_their_copies(spark):
