@@ -44,14 +44,16 @@ EXTRA_FEED_SCHEMA = T.StructType([
     T.StructField("subsidiaria", T.StringType()),
 ])
 
-# Other names under which a feed may carry a column. A feed without any time column has
-# its events at the end of their landing day.
+# Names under which a feed may carry a column, in the order in which they count. A feed without
+# any time column has its events at the end of their landing day.
 TIME_NAMES = ("event_ts", "transaction_ts", "updated_at", "ingestion_ts")
 FEED_TIME = {"purchase_feed": "event_ts", "item_feed": "updated_at", "extra_info_feed": "ingestion_ts"}
-OTHER_NAMES = {**{time: TIME_NAMES for time in FEED_TIME.values()}, "subsidiaria": ("subsidiary",)}
+KNOWN_NAMES = {**{time: TIME_NAMES for time in FEED_TIME.values()}, "subsidiaria": ("subsidiary", "subsidiaria")}
 
 # Feed columns that may be missing; they read as NULL.
-OPTIONAL_COLUMNS = ("prod_item_id",)
+OPTIONAL_COLUMNS = ("prod_item_id", "subsidiaria")
+# Feed columns without which no event can be placed.
+REQUIRED_COLUMNS = ("purchase_id", "transaction_date")
 
 # The daily purchase history: one row per purchase and snapshot date.
 SNAPSHOT_SCHEMA = T.StructType([
@@ -85,6 +87,13 @@ FACT_GMV_SCHEMA = T.StructType([
     T.StructField("valor_gmv", T.DoubleType()),
 ])
 
+
+
+def _late(feed: T.StructType) -> T.StructType:
+    """The rows of a feed that came in late files, with the day on which their file arrived."""
+    return T.StructType([*feed.fields, T.StructField("arrived_on", T.DateType())])
+
+
 TABLE_SCHEMAS = {
     "purchase": PURCHASE_SCHEMA,
     "product_item": PRODUCT_ITEM_SCHEMA,
@@ -93,6 +102,9 @@ TABLE_SCHEMAS = {
     "extra_info_feed": EXTRA_FEED_SCHEMA,
     "consolidated_purchase_daily": SNAPSHOT_SCHEMA,
     "fact_historic_gmv": FACT_GMV_SCHEMA,
+    "late_purchase_feed": _late(PURCHASE_FEED_SCHEMA),
+    "late_item_feed": _late(ITEM_FEED_SCHEMA),
+    "late_extra_info_feed": _late(EXTRA_FEED_SCHEMA),
 }
 
 

@@ -1,20 +1,23 @@
 """Readers for the input tables and the daily purchase history.
 
 Every reader applies the declared schema and keeps the plan lazy, so filters and
-column selections reach the Parquet scan. Feeds may name some columns differently;
-a feed that lacks a column under all of its names raises.
+column selections reach the Parquet scan. Feeds may name some columns differently, even
+from file to file; a file that lacks a required column under all of its names raises.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions.scalars import end_of_day_ts
-from purchase_analytics.sources.schemas import (FEED_TIME, OPTIONAL_COLUMNS, OTHER_NAMES, SNAPSHOT_SCHEMA,
-                                                TABLE_SCHEMAS, nullable)
+from purchase_analytics.sources.schemas import (FEED_TIME, KNOWN_NAMES, OPTIONAL_COLUMNS, REQUIRED_COLUMNS,
+                                                SNAPSHOT_SCHEMA, TABLE_SCHEMAS, nullable)
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,25 +33,69 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table (a file or a folder, partitioned or not) with its declared schema."""
     if name in FEED_TIME:
-        stored = spark.read.parquet(path)
-        if not set(TABLE_SCHEMAS[name].names) <= set(stored.columns):
-            return conform_feed(stored, name)
+        return _read_feed(spark, path, name)
     return spark.read.schema(nullable(TABLE_SCHEMAS[name])).parquet(path)
 
 
+def _read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A feed whose files may name their columns differently.
+
+    Spark gives all files of a folder the columns of one of them, and what another file calls
+    differently would silently read as NULL. So files are grouped by the columns they have,
+    and each group is read by its own.
+    """
+    declared = TABLE_SCHEMAS[name]
+    groups = files_by_columns(spark, spark.read.parquet(path).inputFiles())
+    usual = set(declared.names)
+    if all(usual <= columns and not _known_names(name) & columns - usual for columns in groups):
+        return spark.read.schema(nullable(declared)).parquet(path)
+    base = {} if path.endswith(".parquet") and len(groups) == 1 else {"basePath": path}
+    parts = [conform_feed(spark.read.options(**base).parquet(*files), name) for files in groups.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def files_by_columns(spark: SparkSession, files: Iterable[str]) -> dict[frozenset[str], list[str]]:
+    """Parquet files grouped by their columns, which only the files' footers are read for."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def columns(file: str) -> frozenset[str]:
+        stored = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+            jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(stored)
+        try:
+            return frozenset(f.getName() for f in reader.getFileMetaData().getSchema().getFields())
+        finally:
+            reader.close()
+
+    files = sorted(files)
+    groups: dict[frozenset[str], list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for file, found in zip(files, pool.map(columns, files)):
+            groups.setdefault(found, []).append(file)
+    return groups
+
+
+def _known_names(name: str) -> set[str]:
+    """All names under which a feed's columns are known."""
+    return {n for field in TABLE_SCHEMAS[name].names for n in KNOWN_NAMES.get(field, (field,))}
+
+
 def conform_feed(feed: DataFrame, name: str, complete: bool = True) -> DataFrame:
     """A feed with its declared column names and types, whichever of the known names it uses.
 
-    A column missing under all of its names raises, or is NULL unless the feed must be ``complete``.
+    Of several known names the first one counts, even where it holds NULL. A column missing
+    under all of its names raises, or is NULL if it is optional or the feed needn't be
+    ``complete``; the purchase and the landing day are always needed.
     """
     columns = []
     for field in TABLE_SCHEMAS[name].fields:
-        names = [n for n in (field.name, *OTHER_NAMES.get(field.name, ())) if n in feed.columns]
+        names = [n for n in KNOWN_NAMES.get(field.name, (field.name,)) if n in feed.columns]
         if names:
             value = F.col(names[0]).try_cast(field.dataType)
         elif field.name == FEED_TIME[name]:
             value = end_of_day_ts(F.col("transaction_date").try_cast("date"))
-        elif field.name in OPTIONAL_COLUMNS or not complete:
+        elif field.name not in REQUIRED_COLUMNS and (field.name in OPTIONAL_COLUMNS or not complete):
             value = F.lit(None).cast(field.dataType)
         else:
             raise ValueError(f"{name} has no column {field.name}; it has {', '.join(feed.columns)}")

@@ -279,7 +279,7 @@ def test_golden_scenario_exports_the_example_rows(spark, tmp_path):
     path = str(tmp_path / "csv")
     write_csv(rows, path)
     lines = []
-    for part in glob.glob(os.path.join(path, "*.csv")):
+    for part in glob.glob(os.path.join(path, "part-*")):
         body = open(part, encoding="utf-8-sig").read().splitlines()
         assert body[0] == ";".join(SNAPSHOT_COLUMNS)
         lines += body[1:]
