@@ -368,6 +368,12 @@ def run_backfill_purchase_history(spark: SparkSession, tables: str) -> DataFrame
     return _run_range(spark, tables, "changes", "backfill")
 
 
+def run_history_with_feeds(spark: SparkSession, tables: str) -> DataFrame:
+    """The given history, continued by every feed day."""
+    earlier = read_table(spark, tables, "consolidated_purchase_daily").filter(F.col("snapshot_date") < F.lit(FIRST_DAY))
+    return earlier.unionByName(run_backfill_purchase_history(spark, tables))
+
+
 def run_build_full_history(spark: SparkSession, tables: str) -> DataFrame:
     """Complete daily partitions for every feed day."""
     return _run_range(spark, tables, "full", "full-history")

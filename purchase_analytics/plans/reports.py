@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purchase_analytics.operators.ranking import top_k
@@ -63,9 +63,18 @@ def max_snapshot_date(history: DataFrame) -> DataFrame:
                        F.count_distinct("snapshot_date").alias("partitions"))
 
 
+def is_paid_state() -> Column:
+    """Whether a history row is released and flagged paid; a NULL flag does not count."""
+    return F.col("release_date").isNotNull() & F.coalesce(F.col("is_paid"), F.lit(False))
+
+
+def paid_amount() -> Column:
+    """What a purchase in this state counts for: its GMV if it is paid, else nothing."""
+    return F.when(is_paid_state(), F.coalesce("gmv", F.lit(0))).otherwise(0).cast("decimal(18,2)")
+
+
 def _paid(df: DataFrame) -> DataFrame:
-    """Rows that are released and flagged paid; a NULL flag does not count."""
-    return df.filter(F.col("release_date").isNotNull() & F.coalesce(F.col("is_paid"), F.lit(False)))
+    return df.filter(is_paid_state())
 
 
 def gmv_series(history: DataFrame) -> DataFrame:

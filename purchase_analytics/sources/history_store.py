@@ -15,8 +15,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from purchase_analytics.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from purchase_analytics.sources.schemas import SNAPSHOT_SCHEMA
 from purchase_analytics.sources.tables import as_date, path_exists
 
 
@@ -36,19 +37,19 @@ def partition_dates(spark: SparkSession, table: str, column: str = "snapshot_dat
     return sorted(out)
 
 
-def clear_partition(spark: SparkSession, table: str, day) -> None:
+def clear_partition(spark: SparkSession, table: str, day, schema: StructType = SNAPSHOT_SCHEMA,
+                    column: str = "snapshot_date") -> None:
     """Replace one date partition with no rows, then remove the empty folder just written."""
-    body = [f for f in SNAPSHOT_SCHEMA.fields if f.name != "snapshot_date"]
-    empty = spark.createDataFrame([], SNAPSHOT_SCHEMA).select(*[f.name for f in body])
-    folder = f"{table.rstrip('/')}/snapshot_date={as_date(day).isoformat()}"
+    empty = spark.createDataFrame([], schema).drop(column)
+    folder = f"{table.rstrip('/')}/{column}={as_date(day).isoformat()}"
     empty.write.mode("overwrite").parquet(folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def write_history(df: DataFrame, table: str, rebuild_dates: Iterable = (),
-                  files_per_date: int | None = None) -> list[dt.date]:
-    """Write history rows into ``table``, replacing only the dates they carry.
+def write_dated(df: DataFrame, table: str, schema: StructType, column: str, rebuild_dates: Iterable = (),
+                files_per_date: int | None = None) -> list[dt.date]:
+    """Write rows into a table partitioned by the date ``column``, replacing only the dates they carry.
 
     ``rebuild_dates`` are dates the caller recomputed; any of them that got no
     rows but exist in the table are cleared. ``files_per_date`` forces that many
@@ -56,19 +57,25 @@ def write_history(df: DataFrame, table: str, rebuild_dates: Iterable = (),
     Returns the dates written.
     """
     spark = df.sparkSession
-    rows = df.select(*SNAPSHOT_COLUMNS)
+    rows = df.select(*schema.names)
     if files_per_date is None:
-        rows = rows.hint("rebalance", "snapshot_date")
+        rows = rows.hint("rebalance", column)
     else:
         salt = (F.abs(F.xxhash64("purchase_id")) % files_per_date) if files_per_date > 1 else F.lit(0)
-        rows = rows.repartition("snapshot_date", salt) if files_per_date > 1 else \
-            rows.repartition("snapshot_date")
+        rows = rows.repartition(column, salt) if files_per_date > 1 else \
+            rows.repartition(column)
     seen = Observation("written_dates")
-    (rows.observe(seen, F.collect_set("snapshot_date").alias("dates"))
+    (rows.observe(seen, F.collect_set(column).alias("dates"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(table))
+     .partitionBy(column).parquet(table))
     written = {as_date(d) for d in (seen.get.get("dates") or [])}
     stale = {as_date(d) for d in rebuild_dates} - written
-    for day in sorted(stale & set(partition_dates(spark, table))):
-        clear_partition(spark, table, day)
+    for day in sorted(stale & set(partition_dates(spark, table, column))):
+        clear_partition(spark, table, day, schema, column)
     return sorted(written)
+
+
+def write_history(df: DataFrame, table: str, rebuild_dates: Iterable = (),
+                  files_per_date: int | None = None) -> list[dt.date]:
+    """Write history rows into ``table``, replacing only the dates they carry (see ``write_dated``)."""
+    return write_dated(df, table, SNAPSHOT_SCHEMA, "snapshot_date", rebuild_dates, files_per_date)

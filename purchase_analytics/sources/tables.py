@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ def _read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     usual = set(declared.names)
     if all(usual <= columns and not _known_names(name) & columns - usual for columns in groups):
         return spark.read.schema(nullable(declared)).parquet(path)
-    base = {} if path.endswith(".parquet") and len(groups) == 1 else {"basePath": path}
+    # The folder names between here and a file hold columns as well.
+    base = {"basePath": path} if is_folder(spark, path) else {}
     parts = [conform_feed(spark.read.options(**base).parquet(*files), name) for files in groups.values()]
     return reduce(DataFrame.unionByName, parts)
 
@@ -60,15 +62,14 @@ def files_by_columns(spark: SparkSession, files: Iterable[str]) -> dict[frozense
     conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def columns(file: str) -> frozenset[str]:
-        stored = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
-            jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), conf)
+        stored = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
         reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(stored)
         try:
             return frozenset(f.getName() for f in reader.getFileMetaData().getSchema().getFields())
         finally:
             reader.close()
 
-    files = sorted(files)
+    files = sorted(unquote(file) for file in files)
     groups: dict[frozenset[str], list[str]] = {}
     with ThreadPoolExecutor(16) as pool:
         for file, found in zip(files, pool.map(columns, files)):
@@ -111,6 +112,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a single file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def as_date(day: str | dt.date) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
 
