@@ -65,17 +65,18 @@ def paid_gmv_change(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, feeds: list[DataFrame], late: list[DataFrame], earlier: DataFrame,
-                     target: str, changes: str, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
-    """Merge every delivery of late files into the history at ``target``, in order of arrival.
+                     target: str, changes: str, start=FIRST_DAY, end=LAST_DAY, since=None) -> DataFrame:
+    """Merge the deliveries of late files after ``since`` into the history at ``target``, in order of arrival.
 
     Returns one row per delivery: how many rows it brought, how many history rows it added
     and changed, from which date on, and what that did to the paid GMV of all purchases.
     ``earlier`` is the history before ``start``, which is read only. The rows that a delivery
     adds or changes are also written to ``changes``, in a partition ``known_from`` of their
-    own, before they go into the history, so a merge that breaks off can be run again.
-    Merging a delivery twice changes nothing.
+    own, before they go into the history, so a merge that breaks off can be run again. Merging
+    the last delivery twice changes nothing.
     """
-    sizes = (reduce(DataFrame.union, [rows.select("arrived_on") for rows in late])
+    arrivals = reduce(DataFrame.union, [rows.select("arrived_on") for rows in late])
+    sizes = ((arrivals if since is None else arrivals.filter(F.col("arrived_on") > F.lit(since)))
              .groupBy("arrived_on").count().orderBy("arrived_on").collect())
 
     def stored():
