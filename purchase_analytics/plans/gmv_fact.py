@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purchase_analytics.plans.consolidation import run_history_with_feeds
-from purchase_analytics.plans.reports import is_paid_state, paid_amount
+from purchase_analytics.plans.rankings import item_values
+from purchase_analytics.plans.reports import current_state, is_paid_state, paid_amount
 from purchase_analytics.session import new_work_dir
 from purchase_analytics.sources.history_store import write_dated
 from purchase_analytics.sources.schemas import FACT_GMV_SCHEMA, nullable
@@ -124,6 +125,23 @@ def gmv_bridge(history: DataFrame, first_month, months: int) -> DataFrame:
             .agg(*[F.sum(c).cast(MONEY).alias(c) for c in BRIDGE_COLUMNS]).orderBy("month_end", "subsidiaria"))
 
 
+def gmv_against_item_value(history: DataFrame, item_feed: DataFrame, product_item: DataFrame) -> DataFrame:
+    """Per producer: the GMV of its paid purchases beside the value of their products.
+
+    A purchase counts in its latest state. Its item value adds up all value rows of its distinct
+    products, whenever they landed. Purchases without any known value are left out, so both
+    sums cover the same ones. A NULL producer is a group.
+    """
+    paid = current_state(history).filter(is_paid_state() & F.col("gmv").isNotNull())
+    products = item_feed.select("purchase_id", "prod_item_id").dropna().distinct()
+    values = products.join(item_values(product_item), "prod_item_id").groupBy("purchase_id").agg(
+        F.sum("item_value").alias("item_value")).filter(F.col("item_value").isNotNull())
+    return (paid.join(values, "purchase_id").groupBy("producer_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("gmv").cast(MONEY).alias("gmv"),
+        F.sum("item_value").cast(MONEY).alias("item_value"))
+        .withColumn("difference", (F.col("gmv") - F.col("item_value")).cast(MONEY)))
+
+
 BRIDGE_COLUMNS = ("opening_gmv", "newly_paid", "no_longer_paid", "repriced", "moved", "closing_gmv")
 FACT_START, FACT_END = dt.date(2023, 1, 1), dt.date(2023, 6, 30)
 
@@ -145,6 +163,12 @@ def run_gmv_bridge_by_month(spark: SparkSession, tables: str) -> DataFrame:
     return gmv_bridge(run_history_with_feeds(spark, tables), FACT_START, 6)
 
 
+def run_producer_gmv_against_item_value(spark: SparkSession, tables: str) -> DataFrame:
+    """GMV and item value of the same purchases, per producer."""
+    return gmv_against_item_value(run_history_with_feeds(spark, tables), read_table(spark, tables, "item_feed"),
+                                  read_table(spark, tables, "product_item"))
+
+
 # Reference SQL (DuckDB dialect) over a view ``history`` ---------------------------
 GMV_FACT_WITH_PURCHASE_STATE_SQL = """
 SELECT f.*, h.producer_id, h.buyer_id, h.status, h.snapshot_date AS state_date
@@ -165,3 +189,13 @@ SELECT day, subsidiary, sum(gmv)
 FROM latest JOIN (SELECT DISTINCT * FROM history) USING (purchase_id, snapshot_date)
 WHERE release_date IS NOT NULL AND is_paid AND gmv <> 0 GROUP BY ALL
 """
+
+GMV_AGAINST_ITEM_VALUE_SQL = """
+WITH latest AS (SELECT DISTINCT * FROM history h WHERE release_date IS NOT NULL AND is_paid AND gmv IS NOT NULL
+                AND snapshot_date = (SELECT max(snapshot_date) FROM history x WHERE x.purchase_id = h.purchase_id)),
+held AS (SELECT DISTINCT purchase_id, prod_item_id FROM item_feed),
+valued AS (SELECT purchase_id, sum(purchase_value) AS item_value FROM held JOIN product_item USING (prod_item_id)
+           GROUP BY ALL HAVING item_value IS NOT NULL)
+SELECT producer_id, count(*), sum(gmv), sum(item_value), sum(gmv) - sum(item_value)
+FROM latest JOIN valued USING (purchase_id) GROUP BY ALL
+"""

@@ -35,7 +35,7 @@ def feed_stream(spark: SparkSession, path: str, name: str, max_files: int | None
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def run_to_end(query_builder, checkpoint: str) -> None:
     """Start a query that processes everything available, then wait for it."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -77,7 +77,7 @@ def run_source_event_counts_stream(spark: SparkSession, sources: dict[str, str],
                           "transaction_date")
         batch.unpersist()
 
-    _run(per_key.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_to_end(per_key.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
 def read_source_event_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -119,7 +119,7 @@ def run_dedup_resends_stream(spark: SparkSession, source: str, table: str, check
          .partitionBy("event_date", "batch_id").parquet(table))
         fresh.unpersist()
 
-    _run(events.writeStream.foreachBatch(emit), checkpoint)
+    run_to_end(events.writeStream.foreachBatch(emit), checkpoint)
 
 
 def read_dedup_resends(spark: SparkSession, table: str) -> DataFrame:
@@ -147,7 +147,7 @@ def run_paid_events_stream(spark: SparkSession, source: str, table: str, checkpo
         upsert_partitions(batch, table, ["transaction_date", "producer_id"], "transaction_date")
         batch.unpersist()
 
-    _run(running.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_to_end(running.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
 def read_paid_events(spark: SparkSession, table: str) -> DataFrame:
