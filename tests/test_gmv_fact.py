@@ -84,6 +84,12 @@ def test_the_bridge_explains_each_month(spark, odd, history):
     assert {s: v for (day, s), v in ends.items() if day == dt.date(2023, 6, 30)} == last
 
 
+def test_gmv_stands_beside_the_value_of_the_items(spark, odd, history):
+    path, rows = history
+    got = gmv_fact.gmv_against_item_value(rows, read_table(spark, odd, "item_feed"), read_table(spark, odd, "product_item"))
+    assert normalize(spark_rows(got)) == normalize(duck(odd, path, gmv_fact.GMV_AGAINST_ITEM_VALUE_SQL))
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 @pytest.mark.parametrize("run, sql", [(cohorts.run_producer_cohort_retention, cohorts.PRODUCER_COHORT_RETENTION_SQL),
                                       (baskets.run_products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL)])
