@@ -167,15 +167,17 @@ def prior_state(history: DataFrame, keys: DataFrame | None, start, mode: str) ->
                            for c in SNAPSHOT_COLUMNS])
 
 
-def carry_forward(events: DataFrame, seeds: DataFrame, mode: str) -> DataFrame:
+def carry_forward(events: DataFrame, seeds: DataFrame, mode: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fill each business field from the purchase's earlier rows; source times stay as they are.
 
     ``last(field, ignorenulls=True)`` over all rows up to the current one equals
     applying "today's value, else the prior row's" day after day. For
-    ``adjacent`` the window restarts whenever a day is skipped.
+    ``adjacent`` the window restarts whenever a day is skipped. Further columns of the events
+    to ``keep`` are NULL in the seed rows.
     """
     rows = (events.withColumn("_seed", F.lit(False))
-            .unionByName(seeds.select(*SNAPSHOT_COLUMNS).withColumn("_seed", F.lit(True))))
+            .unionByName(seeds.select(*SNAPSHOT_COLUMNS).withColumn("_seed", F.lit(True)),
+                         allowMissingColumns=bool(keep)))
     keys = ["purchase_id"]
     if mode == "adjacent":
         by_day = Window.partitionBy("purchase_id").orderBy("snapshot_date")
@@ -186,7 +188,7 @@ def carry_forward(events: DataFrame, seeds: DataFrame, mode: str) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     filled = rows.select("purchase_id", "snapshot_date", "_seed",
                          *[F.last(c, ignorenulls=True).over(w).alias(c) for c in BUSINESS_COLUMNS],
-                         *SOURCE_TS_COLUMNS)
+                         *SOURCE_TS_COLUMNS, *keep)
     return filled
 
 
@@ -381,18 +383,20 @@ def run_build_full_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def forward_fill_share(purchases: DataFrame, items: DataFrame, extra: DataFrame,
                        history: DataFrame, start, end) -> DataFrame:
-    """Per rebuilt day: rows, filled business values and how many came from prior state."""
-    events = day_events(tag_feeds(purchases, items, extra, start, end))
-    rebuilt = consolidate(purchases, items, extra, history, start, end, "changes")
-    raw = events.select("purchase_id", "snapshot_date",
-                        *[F.col(c).alias(f"_new_{c}") for c in BUSINESS_COLUMNS])
-    joined = rebuilt.join(raw, ["purchase_id", "snapshot_date"], "left")
-    filled = sum(F.col(c).isNotNull().cast("long") for c in BUSINESS_COLUMNS)
-    carried = sum((F.col(c).isNotNull() & F.col(f"_new_{c}").isNull()).cast("long")
-                  for c in BUSINESS_COLUMNS)
-    per_day = joined.groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(filled).alias("filled_values"),
-        F.sum(carried).alias("carried_values"))
+    """Per rebuilt day: rows, filled business values and how many came from prior state.
+
+    The values that a day's events give are counted before the fill, in the rows that it fills.
+    """
+    def filled_values():
+        return sum(F.col(c).isNotNull().cast("long") for c in BUSINESS_COLUMNS)
+
+    checkpoint_root(history.sparkSession)
+    events = day_events(tag_feeds(purchases, items, extra, start, end)).withColumn("_given", filled_values()).checkpoint()
+    seeds = prior_state(history, events.select("purchase_id").distinct(), start, "changes")
+    rebuilt = carry_forward(events, seeds, "changes", keep=("_given",)).filter(~F.col("_seed"))
+    per_day = rebuilt.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(filled_values()).alias("filled_values"),
+        F.sum(filled_values() - F.col("_given")).alias("carried_values"))
     return per_day.withColumn(
         "carried_share", F.when(F.col("filled_values") > 0,
                                 F.col("carried_values") / F.col("filled_values")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from purchase_analytics.functions.scalars import is_paid_status, to_money
 from purchase_analytics.operators.events import drop_resent
+from purchase_analytics.session import checkpoint_root
 from purchase_analytics.sources.tables import read_table
 
 STATE_FIELDS = ["buyer_id", "producer_id", "order_date", "release_date", "status", "gmv",
@@ -64,8 +65,10 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
         "purchase_id", "_seg", "ts", order_key.alias("_key"),
         F.row_number().over(seq).alias("_k"),
         *[F.last(c, ignorenulls=True).over(running).alias(c) for c in STATE_FIELDS])
+    # The state within a segment feeds two branches, and the versions below feed two more.
+    checkpoint_root(events.sparkSession)
     local = local.withColumn("_prev", F.lag(F.struct(*STATE_FIELDS)).over(
-        segment.orderBy("_k")))
+        segment.orderBy("_k"))).checkpoint()
 
     # State at the end of each segment, then carried into the segments after it.
     ends = (local.groupBy("purchase_id", "_seg")
@@ -89,7 +92,8 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
     kept = (state.filter(changed)
             .groupBy("purchase_id", "_seg", "ts")
             .agg(F.max(F.struct("_key", *STATE_FIELDS)).alias("_v"))
-            .select("purchase_id", "_seg", "ts", *[F.col("_v")[c].alias(c) for c in STATE_FIELDS]))
+            .select("purchase_id", "_seg", "ts", *[F.col("_v")[c].alias(c) for c in STATE_FIELDS])
+            .checkpoint())
 
     # A segment's last version ends where the next segment holding a version begins.
     firsts = kept.groupBy("purchase_id", "_seg").agg(F.min("ts").alias("_first"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_analytics.functions.scalars import is_paid_status, to_money, utc_date
-from purchase_analytics.session import new_work_dir
+from purchase_analytics.session import checkpoint_root, new_work_dir
 from purchase_analytics.sources.schemas import TABLE_SCHEMAS, nullable
 from purchase_analytics.sources.tables import path_exists
 from purchase_analytics.streaming.sinks import partition_filter, touched_values, upsert_partitions
@@ -89,46 +89,42 @@ def read_source_event_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def run_dedup_resends_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                              max_files: int | None = None) -> None:
-    """Emit each purchase event once, however many copies arrive and however late.
-
-    Copies are rows equal in every column but ``transaction_date``. Within a
-    micro-batch copies collapse to the one with the smallest landing day; across
-    batches an event already in the sink is only written again if this copy landed
-    earlier, and readers take the earliest. The sink is
-    partitioned by the event's own date and the batch id: copies share their
-    event time, so a batch only looks up the dates it carries, and a replayed
-    batch overwrites exactly its own output.
+    """Keep each purchase event once, however many copies arrive and however late.
+
+    Copies are rows equal in every column but ``transaction_date``; the smallest landing day
+    stands. The table is partitioned by the event's own date. Copies share their event time,
+    so a batch only reads the dates it carries, and rewrites them only where it has an event
+    that is new or landed earlier than the stored copy. A replayed batch changes nothing.
     """
     events = feed_stream(spark, source, "purchase_feed", max_files)
     content = [c for c in events.columns if c != "transaction_date"]
+    first = F.min("transaction_date").alias("transaction_date")
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.groupBy(*content).agg(F.min("transaction_date").alias("transaction_date"))
-                 .withColumn("event_date", utc_date(F.col("event_ts"))).persist())
-        firsts = fresh
+    def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        checkpoint_root(session)
+        fresh = batch.groupBy(*content).agg(first).withColumn("event_date", utc_date(F.col("event_ts"))).checkpoint()
+        merged = fresh
         if path_exists(session, table):
-            dates = partition_filter("event_date", touched_values(fresh, "event_date"))
-            seen = (session.read.parquet(table).filter((F.col("batch_id") < batch_id) & dates)
-                    .select(*content, F.col("transaction_date").alias("seen_date")))
-            cond = [fresh[c].eqNullSafe(seen[c]) for c in content]
-            cond.append(seen["seen_date"] <= F.coalesce(fresh["transaction_date"], seen["seen_date"]))
-            firsts = fresh.join(seen, cond, "left_anti")
-        (firsts.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "batch_id").parquet(table))
-        fresh.unpersist()
+            def stored(dates: DataFrame) -> DataFrame:
+                return session.read.parquet(table).filter(partition_filter("event_date", touched_values(dates, "event_date")))
+
+            seen = stored(fresh).select(*content, F.col("transaction_date").alias("seen_date"))
+            same = [fresh[c].eqNullSafe(seen[c]) for c in content]
+            earlier = fresh.join(seen, [*same, seen["seen_date"] <= fresh["transaction_date"]], "left_anti").checkpoint()
+            merged = (stored(earlier).select(earlier.columns).unionByName(earlier)
+                      .groupBy(*content, "event_date").agg(first).checkpoint())
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date").parquet(table))
 
-    run_to_end(events.writeStream.foreachBatch(emit), checkpoint)
+    run_to_end(events.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_dedup_resends(spark: SparkSession, table: str) -> DataFrame:
     schema = TABLE_SCHEMAS["purchase_feed"]
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    content = [c for c in schema.names if c != "transaction_date"]
-    earliest = spark.read.parquet(table).groupBy(*content).agg(F.min("transaction_date").alias("transaction_date"))
-    return earliest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.parquet(table).select(schema.names)
 
 
 # Paid events -------------------------------------------------------------------
