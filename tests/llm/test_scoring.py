@@ -105,6 +105,58 @@ def test_licences_by_family(spark):
     assert {(r["doc"], r["line"], r["family"]) for r in found} == {(1, 1, "mit"), (2, 1, "cc-by-nc")}
 
 
+@pytest.fixture(scope="module")
+def notices():
+    rng = random.Random(5)
+    return license_scan.ParagraphClassifier([prose(rng, 40) for _ in range(1000)])
+
+
+@pytest.mark.parametrize("text, family", [
+    ("This program is made available under the terms of the Eclipse Public License v2.0", "epl"),
+    ("This library is licensed under the GNU Lesser General Public License, version 2.1.", "lgpl"),
+    ("# SPDX-License-Identifier: LGPL-2.1-only", "lgpl"),
+    ("SPDX-License-Identifier: ISC", "isc"),
+    ("SPDX-License-Identifier: CC0-1.0", "cc0"),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa"),
+    ("Copyright 2020 Jane Roe. All rights reserved.", "proprietary"),
+    ("Licensed under the Acme Source License 1.1.", "unknown"),
+    ("SPDX-License-Identifier: OFL-1.1", "unknown"),
+    ("He lost his driving license in the city", None),
+    ("The band released the album under the stars.", None),
+    ("license", None),
+    ("He studied at MIT before that.", None),
+    ("", None)])
+def test_licence_family_of_a_paragraph(notices, text, family):
+    found = notices.classify(text)
+    assert (found and found[0]) == family
+
+
+def test_licences_of_different_wording_than_in_training(notices):
+    """Held-out phrases around every listed name."""
+    for phrase in ("Its source code has been under the {} since March.", "You can use it under the terms of the {} as well."):
+        wrong = [(family, name) for family, names in license_scan.NAMES.items() for name in names
+                 if (notices.classify(phrase.format(name)) or [None])[0] != family]
+        assert len(wrong) <= 3, wrong
+
+
+def test_wrapped_notice_is_one_statement(notices):
+    text = """Copyright 2021 Jane Roe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files, to deal in the Software
+without restriction.
+
+Released under the Apache License.
+Text and pictures: CC BY 4.0"""
+    assert [(line, family) for line, family, *_ in notices.statements(text)] == [
+        (2, "mit"), (6, "apache-2.0"), (7, "cc-by")]
+
+
+def test_no_licences_in_an_empty_table(spark, notices):
+    assert license_scan.find_licences(spark.createDataFrame([], DOCS), notices).count() == 0
+    assert license_scan.train_classifier(spark.createDataFrame([], DOCS)).classify("MIT License")[0] == "mit"
+
+
 def test_leaks_of_at_least_the_threshold(spark):
     rng = random.Random(6)
     item = prose(rng, 50).split()
