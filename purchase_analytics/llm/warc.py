@@ -10,7 +10,9 @@ end of a record, two line breaks, is the separator of its lines.
 from __future__ import annotations
 
 import gzip
+import io
 from datetime import datetime, timezone
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from purchase_analytics.llm.common import NULL_ID, WorkTables, original_id, read_table, row_tag
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+# An archive holds about this many bytes before compression, and no more records than that.
+BYTES_PER_FILE = 128 << 20
 RECORDS_PER_FILE = 20_000
 
 HEADER_COLUMNS = ("record_type string, record_id string, refers_to string, url string, page_id bigint, "
@@ -82,24 +86,25 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
                       F.col("size").cast("string"), F.lit("\r\n\r\n"))
     refers = [F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
               F.concat(F.lit("WARC-Refers-To: "), record_uri(F.col("first"), F.col("digest")))]
+    # Archives are filled by number of records. Sizes are averaged over bytes, not pages, as a few
+    # large pages can hold most of them.
+    typical = heads.agg(F.sum(F.col("size").cast("double") ** 2) / F.greatest(F.sum("size"), F.lit(1))).first()[0]
+    per_file = min(RECORDS_PER_FILE, max(1, int(BYTES_PER_FILE / max(1.0, typical or 0))))
     (responses.select(record("response", [], F.concat(answer, "html")).alias("value"))
      .unionAll(revisits.select(record("revisit", refers, answer).alias("value")))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_file)
      .option("compression", "gzip").text(path))
 
 
-def parse_records(archive: bytes):
-    """The header fields, as a dict in lower case, and the block of each record."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
+def parse_records(archive: BinaryIO):
+    """The header fields, as a dict in lower case, and the block of each record, one at a time."""
+    while archive.readline():  # the version line
         fields = {}
-        for line in archive[at:end].split(b"\r\n")[1:]:
+        while (line := archive.readline()).strip():
             name, _, value = line.partition(b":")
             fields[name.strip().lower().decode()] = value.strip().decode("utf-8", "replace")
-        stop = end + 4 + int(fields["content-length"])
-        yield fields, memoryview(archive)[end + 4:stop]
-        at = stop + 4
+        yield fields, archive.read(int(fields["content-length"]))
+        archive.read(4)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -117,13 +122,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 columns = [[] for _ in names]
-                for fields, block in parse_records(gzip.decompress(content.as_py())):
+                for fields, block in parse_records(gzip.open(io.BytesIO(content.as_py()))):
                     digest = fields["warc-payload-digest"].removeprefix("sha1:")
                     size, intact = None, None
                     if fields["warc-type"] == "response":
-                        head = bytes(block[:1024]).index(b"\r\n\r\n") + 4
+                        head = block.index(b"\r\n\r\n") + 4
                         size = len(block) - head
-                        intact = base64.b32encode(hashlib.sha1(block[head:]).digest()).decode() == digest
+                        intact = base64.b32encode(hashlib.sha1(memoryview(block)[head:]).digest()).decode() == digest
                     row = (fields["warc-type"], fields["warc-record-id"], fields.get("warc-refers-to"),
                            fields["warc-target-uri"], int(fields["page-id"]), digest, size, intact)
                     for column, value in zip(columns, row):
@@ -133,9 +138,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     records = WorkTables(spark, "warc-headers").save(
         files.select("content").mapInArrow(read, HEADER_COLUMNS), "headers")
-    originals = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
+    stored = records.where("record_type = 'response'")
+    originals = stored.groupBy(F.col("record_id").alias("refers_to")).agg(
         F.min("page_id").alias("original"), F.min("payload_bytes").alias("original_bytes"))
-    return records.join(originals, "refers_to", "left").select(
+    # Only revisits look for an original.
+    resolved = records.where("record_type != 'response'").join(originals, "refers_to", "left").unionByName(
+        stored.withColumns({"original": F.lit(None).cast("long"), "original_bytes": F.lit(None).cast("long")}))
+    return resolved.select(
         original_id(F.col("page_id")).alias("page_id"), "url",
         F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"), "payload_digest", "record_type",
         original_id(F.col("original")).alias("refers_to"), "intact")

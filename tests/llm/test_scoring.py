@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import math
 import os
 import random
@@ -133,7 +135,8 @@ def test_licence_family_of_a_paragraph(notices, text, family):
 
 def test_licences_of_different_wording_than_in_training(notices):
     """Held-out phrases around every listed name."""
-    for phrase in ("Its source code has been under the {} since March.", "You can use it under the terms of the {} as well."):
+    for phrase in ("Its source code has been under the {} since March.",
+                   "You can use it under the terms of the {} as well."):
         wrong = [(family, name) for family, names in license_scan.NAMES.items() for name in names
                  if (notices.classify(phrase.format(name)) or [None])[0] != family]
         assert len(wrong) <= 3, wrong
@@ -187,6 +190,31 @@ def test_archives_store_payloads_once(spark, tmp_path):
     assert [r["page_id"] for r in found] == [3]
 
 
+def test_archives_match_a_plain_count_of_payloads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BYTES_PER_FILE", 4_000)  # many small archives
+    rng = random.Random(8)
+    bodies = [None, "", "é" * 700, *(prose(rng, rng.randint(1, 60)) + "\r\n\r\n" for _ in range(20))]
+    rows = [(i, f"u{i}", rng.choice(bodies)) for i in rng.sample(range(1000), 200)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "pages"))
+    assert len(list((tmp_path / "pages").glob("*.gz"))) > 10
+    first = {}
+    for page, _, html in sorted(rows):
+        first.setdefault(html or "", page)
+    expected = set()
+    for page, url, html in rows:
+        payload, original = (html or "").encode(), first[html or ""]
+        expected.add((page, url, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+                      "response" if page == original else "revisit", None if page == original else original))
+    found = warc.read_archives(spark, str(tmp_path / "pages")).drop("intact").collect()
+    assert len(found) == len(rows) and set(map(tuple, found)) == expected
+
+
+def test_archive_of_no_pages(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return segmentation.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
