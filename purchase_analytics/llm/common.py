@@ -95,34 +95,38 @@ def without_spans(body: bytes, starts: list[int], stops: list[int]) -> bytes:
 CUT_TYPE = "struct<kept binary, n_removed bigint, n_spans bigint, starts array<int>, stops array<int>>"
 
 
-def cut_documents(docs: DataFrame, spans: DataFrame, min_run: int = 1) -> DataFrame:
-    """Take the spans (doc, tag, start, stop) out of ``identified`` documents.
-
-    Merged runs shorter than ``min_run`` bytes stay. Adds ``cut``: the remaining
-    bytes, how many went, and the maximal removed runs.
+def cut_documents(docs: DataFrame, spans: DataFrame,
+                  runs_of: Callable[..., tuple[np.ndarray, np.ndarray]] | None = None) -> DataFrame:
+    """Take the spans (doc, tag, start, stop, ...) out of ``identified`` documents.
+
+    ``runs_of(text, starts, stops, ...)`` turns the spans of one text into the sorted,
+    disjoint runs to remove; further columns of ``spans`` follow as lists. Without it,
+    spans are merged. Adds ``cut``: the remaining bytes, how many went, and the maximal
+    removed runs.
     """
+    runs_of = runs_of or (lambda text, starts, stops: merge_spans(np.asarray(starts, np.int64),
+                                                                  np.asarray(stops, np.int64)))
+
     @F.pandas_udf(CUT_TYPE)
-    def cut(body, starts, stops):
+    def cut(body, *columns):
         import pandas as pd
 
         rows = []
-        for text, first, last in zip(body, starts, stops):
-            if first is None or text is None:
+        for text, *values in zip(body, *columns):
+            if values[0] is None or text is None:
                 rows.append((None, 0, 0, [], []))
                 continue
-            a, b = merge_spans(np.asarray(first, np.int64), np.asarray(last, np.int64))
-            long_enough = b - a >= min_run
-            a, b = a[long_enough], b[long_enough]
+            a, b = runs_of(text, *values)
             rows.append((without_spans(text, a.tolist(), b.tolist()), int((b - a).sum()), len(a),
                          a.tolist(), b.tolist()))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans", "starts", "stops"])
 
-    per_doc = spans.groupBy("doc", "tag").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans"))
+    values = [c for c in spans.columns if c not in ("doc", "tag")]
+    per_doc = spans.groupBy("doc", "tag").agg(F.collect_list(F.struct(*values)).alias("spans"))
     joined = docs.join(per_doc, ["doc", "tag"], "left")
     # Only texts that lose something travel to Python.
     hit = F.when(F.col("spans").isNotNull(), F.col("body"))
-    return joined.withColumn("cut", cut(hit, F.col("spans.start"), F.col("spans.stop"))).select(
+    return joined.withColumn("cut", cut(hit, *(F.col(f"spans.{c}") for c in values))).select(
         "doc", "tag", "body",
         F.coalesce("cut.kept", "body", F.lit(b"")).alias("kept"),
         F.col("cut.n_removed").alias("n_removed"), F.col("cut.n_spans").alias("n_spans"),

@@ -102,6 +102,43 @@ def test_chunks_survive_an_insertion_and_first_copies_stay(docs):
         assert len(found[i]["kept"]) + (found[i]["n_removed"] or 0) == len((text or "").encode())
 
 
+def test_short_passages_go_to_their_true_ends(spark):
+    """Passages of 51 to 60 words in unrelated made-up texts, against a search of every start."""
+    rng = random.Random(21)
+    words = ["".join(rng.choices("abcdefghiké", k=rng.randint(2, 9))) for _ in range(3000)]
+    passages = [" ".join(rng.choices(words, k=rng.randint(51, 60))) for _ in range(40)]
+    texts = []
+    for i in range(160):
+        around = [" ".join(rng.choices(words, k=rng.randint(5, 90))) for _ in range(2)]
+        texts.append(f"{around[0]} {passages[i % 40]} {around[1]}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    least, seen, want = 160, set(), {}
+    for i, text in enumerate(texts):
+        body = text.encode()
+        parts = [body[k:k + least] for k in range(len(body) - least + 1)]
+        gone = bytearray(len(body))
+        for k, part in enumerate(parts):
+            if part in seen:
+                gone[k:k + least] = b"\1" * least
+        seen.update(parts)
+        want[i] = sum(gone)
+    found = {r["doc"]: r["n_removed"] or 0 for r in substring_dedup.drop_repeated_chunks(docs, least).collect()}
+    assert all(found[i] == 0 for i in range(40))
+    # The surroundings of an earlier copy than the one compared may agree by chance a little further.
+    assert all(want[i] - 4 <= found[i] <= want[i] for i in want if found[i])
+    assert sum(found[i] > 0 for i in range(40, 160)) >= 117
+
+
+def test_a_chunk_found_everywhere_is_linked_across_partitions(spark):
+    # A made-up passage in every text; each partition of the sorted chunks ends inside its copies.
+    passage = " ".join(f"word{i * 7919 % 1000}" for i in range(80))
+    rows = [(i, f"{i * 31337} {passage} {i * 27644437}") for i in range(300)]
+    found = {r["doc"]: r for r in substring_dedup.drop_repeated_chunks(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert not found[0]["n_removed"]
+    assert all(found[i]["n_removed"] >= len(passage) for i in range(1, 300))
+
+
 def test_near_copies_form_the_exact_components(docs):
     sets, parent = {}, {}
     for i, text in made_up_texts():
