@@ -59,6 +59,26 @@ class WorkTables:
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+# Rows of one key that always go to one task.
+ROWS_TOGETHER = 10_000
+
+
+def join_spread(rows: DataFrame, keys: DataFrame, on: list[str], size: str) -> DataFrame:
+    """Join ``rows`` with stored ``keys``, dealing the rows of frequent keys out to several tasks.
+
+    ``keys`` holds each value of ``on`` once, with the number of its rows in ``size``.
+    Values with more than a thousandth of all matched rows are split. There are fewer than
+    a thousand of them at any size of the corpus, so every task can know them.
+    """
+    total = keys.agg(F.sum(size)).first()[0] or 0
+    parts = F.ceil(F.col(size) / max(ROWS_TOGETHER, total / 1_000)).cast("int")
+    frequent = keys.where(parts > 1).select(*on, parts.alias("__parts"))
+    dealt = rows.join(F.broadcast(frequent), on, "left").withColumn(
+        "__part", F.pmod(F.xxhash64(*rows.columns), F.coalesce("__parts", F.lit(1))).cast("int")).drop("__parts")
+    copies = keys.withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copies, [*on, "__part"]).drop("__part")
+
+
 def arrow_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema,
                rows_of: Callable[..., None], flush_at: int = 200_000,
                at_end: Callable[[list[list]], None] | None = None) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_analytics.llm.common import (WorkTables, arrow_rows, identified, original_id,
-                                           read_table)
+from purchase_analytics.llm.common import (WorkTables, arrow_rows, identified, join_spread,
+                                           original_id, read_table)
 
 ORDERS, LEAD, DEPTH = 32, 4, 6
 MINIMA = ORDERS * LEAD
@@ -193,7 +193,7 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words_each: int, percent:
             .mapInArrow(compare, "doc bigint, other bigint"))
 
 
-def open_regions(sets: DataFrame, groups: DataFrame) -> DataFrame:
+def open_regions(sets: DataFrame, groups: DataFrame, work: WorkTables) -> DataFrame:
     """Members of regions that hold several groups, dealt out to blocks: region, row, col, doc, comp, stray.
 
     ``sets`` has doc, n_shingles and minima, ``groups`` the component of each linked doc.
@@ -201,19 +201,23 @@ def open_regions(sets: DataFrame, groups: DataFrame) -> DataFrame:
     part of its strays with each part of all its members.
     """
     region = F.xxhash64("tree", *ORDER_KEYS[:LEAD // 2])
-    # The same documents often meet in several orders; one region is enough for them.
-    members = (sorted_signatures(sets).select(region.alias("region"), "doc").groupBy("region")
-               .agg(F.sort_array(F.collect_list("doc")).alias("docs")).where(F.size("docs") > 2)
-               .select(F.xxhash64("docs").alias("region"), "docs").dropDuplicates(["region"])
-               .select("region", F.explode("docs").alias("doc")))
+    members = sorted_signatures(sets).select(region.alias("region"), "doc")
+    # The same documents often meet in several orders; one region is enough for them. Sums
+    # of both halves of their hashes tell sets of members apart without gathering them.
+    member = F.xxhash64("doc")
+    regions = work.save(
+        members.groupBy("region").agg(
+            F.count("*").alias("n"), F.sum(F.shiftright(member, 32)).alias("high"),
+            F.sum(member.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")).where("n > 2")
+        .groupBy("n", "high", "low").agg(F.min("region").alias("region")).select("region", "n"), "regions")
     placed = sets.select("doc", "n_shingles").join(groups, "doc", "left").select(
         "doc", "n_shingles", F.coalesce("component", "doc").alias("comp"))
-    members = members.join(placed, "doc")
-    sizes = (members.groupBy("region", "comp").agg(F.sum("n_shingles").alias("size"))
-             .groupBy("region").agg(F.count("*").alias("groups"), F.sum("size").alias("total"),
+    members = work.save(join_spread(members, regions, ["region"], "n").drop("n").join(placed, "doc"), "members")
+    sizes = (members.groupBy("region", "comp").agg(F.sum("n_shingles").alias("size"), F.count("*").alias("n"))
+             .groupBy("region").agg(F.count("*").alias("groups"), F.sum("size").alias("total"), F.sum("n").alias("n"),
                                     F.max(F.struct("size", "comp")).alias("main"))
              .where("groups > 1")
-             .select("region", F.col("main.comp").alias("main"),
+             .select("region", "n", F.col("main.comp").alias("main"),
                      F.ceil((F.col("total") - F.col("main.size")) / BLOCK_SHINGLES).alias("rows"),
                      F.ceil(F.col("total") / BLOCK_SHINGLES).alias("cols")))
     row, col = F.pmod(F.xxhash64("doc"), F.col("rows")), F.pmod(F.xxhash64("doc"), F.col("cols"))
@@ -222,7 +226,7 @@ def open_regions(sets: DataFrame, groups: DataFrame) -> DataFrame:
         row.alias("row"), c.alias("col"), F.lit(True).alias("stray")))
     down = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: F.struct(
         r.alias("row"), col.alias("col"), (stray & (r == row)).alias("stray")))
-    return members.join(sizes, "region").select(
+    return join_spread(members, work.save(sizes, "open-regions"), ["region"], "n").select(
         "region", "doc", "comp",
         F.explode(F.when(stray, F.array_union(across, down)).otherwise(down)).alias("block")).select(
         "region", "block.row", "block.col", "doc", "comp", "block.stray")
@@ -360,7 +364,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     links = confirmed_links(docs, pairs, words_each, percent)
     members = sets.join(distinct.select("set1", "set2", "node"), ["set1", "set2"], "left")
     groups = components(links, work)
-    blocks = work.save(open_regions(distinct.withColumnRenamed("node", "doc"), groups), "blocks")
+    blocks = work.save(open_regions(distinct.withColumnRenamed("node", "doc"), groups, work), "blocks")
     more = work.save(links_in_blocks(docs, blocks, words_each, percent), "more-links")
     if not more.isEmpty():
         groups = components(groups.withColumnRenamed("component", "other").unionAll(more),

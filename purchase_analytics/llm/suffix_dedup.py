@@ -10,7 +10,8 @@ To order suffixes in many tasks, each string of ``length`` bytes is sent to the
 of its anchor, the smallest 32-byte hash inside it. Equal strings have equal anchors.
 Neighbouring strings mostly share an anchor and travel as one segment. Segments that
 are repeated whole need no further look; only differing segments around one anchor
-have their suffixes ordered.
+have their suffixes ordered. Where a great many segments share an anchor, Spark groups
+their strings by name instead, so no anchor has to fit in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_analytics.llm.common import (WorkTables, arrow_rows, cut_digest, cut_documents,
-                                           identified, read_table)
+                                           identified, join_spread, read_table)
 from purchase_analytics.llm.substring_dedup import WINDOW, gear_hashes
 
 SEGMENT_COLUMNS = "anchor bigint, segment bigint, doc bigint, tag bigint, start int, stop int"
@@ -34,6 +35,8 @@ SPAN_SCHEMA = pa.schema([("doc", pa.int64()), ("tag", pa.int64()), ("start", pa.
 
 # Bytes of segments whose suffixes a task orders at once.
 ORDERED_BYTES = 8_000_000
+# Segments around one anchor beyond which their strings are grouped by name.
+CROWD = 10_000
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -100,6 +103,17 @@ def prefix_names(data: np.ndarray, length: int) -> np.ndarray:
     return names
 
 
+def start_names(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The name of each string of ``length`` bytes, the part it is in, and where it starts there."""
+    sizes = np.array([len(p) for p in parts])
+    offsets = np.cumsum(sizes) - sizes
+    names = prefix_names(np.frombuffer(b"".join(parts), np.uint8), length)
+    counts = sizes - length + 1
+    part = np.repeat(np.arange(len(parts)), counts)
+    inside = np.arange(len(part)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return names[offsets[part] + inside], part, inside
+
+
 def matched_starts(parts: list[bytes], order: np.ndarray, length: int,
                    keep_first: bool) -> list[np.ndarray]:
     """For each part, the starts whose first ``length`` bytes also begin elsewhere.
@@ -108,13 +122,7 @@ def matched_starts(parts: list[bytes], order: np.ndarray, length: int,
     starts with an earlier match count, that is, those whose longest previous
     factor reaches ``length``.
     """
-    sizes = np.array([len(p) for p in parts])
-    offsets = np.cumsum(sizes) - sizes
-    names = prefix_names(np.frombuffer(b"".join(parts), np.uint8), length)
-    counts = sizes - length + 1
-    part = np.repeat(np.arange(len(parts)), counts)
-    inside = np.arange(len(part)) - np.repeat(np.cumsum(counts) - counts, counts)
-    names = names[offsets[part] + inside]
+    names, part, inside = start_names(parts, length)
     by_place = np.argsort(order[part], kind="stable")
     suffixes = by_place[np.argsort(names[by_place], kind="stable")]
     same = names[suffixes[1:]] == names[suffixes[:-1]]
@@ -129,6 +137,8 @@ def suffix_spans(bodies: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Order the suffixes of the segments around each anchor; the spans of matched ones."""
     def resolve(batches):
         def spans(rows):
+            # A repeated row of the input brings its segments again.
+            rows = list({row[2:5]: row for row in rows}.values())
             place = np.lexsort((np.array([r[4] for r in rows]), np.array([r[3] for r in rows]),
                                 np.array([r[2] for r in rows])))
             rank = np.empty(len(rows), np.int64)
@@ -163,6 +173,33 @@ def suffix_spans(bodies: DataFrame, length: int, keep_first: bool) -> DataFrame:
             .mapInArrow(resolve, SPAN_COLUMNS))
 
 
+def crowded_spans(bodies: DataFrame, length: int, keep_first: bool, work: WorkTables) -> DataFrame:
+    """The spans of matched strings, grouped by name over all tasks."""
+    schema = pa.schema([("anchor", pa.int64()), ("name", pa.int64()), ("doc", pa.int64()), ("tag", pa.int64()),
+                        ("start", pa.int32())])
+
+    def name(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
+                names, part, inside = start_names(rows.column(4).to_pylist(), length)
+                anchor, doc, tag, start = (rows.column(i).to_numpy()[part] for i in range(4))
+                yield pa.record_batch([pa.array(anchor), pa.array(names.view(np.int64)), pa.array(doc), pa.array(tag),
+                                       pa.array((start + inside).astype(np.int32))], schema=schema)
+
+    strings = work.save(bodies.select("anchor", "doc", "tag", "start", "bytes").mapInArrow(
+        name, "anchor bigint, name bigint, doc bigint, tag bigint, start int"), "strings")
+    key, place = ["anchor", "name"], F.xxhash64("doc", "tag", "start")
+    first = [F.min(F.struct("doc", "tag", "start")).alias("first")] if keep_first else []
+    matched = work.save(strings.groupBy(*key).agg(
+        F.count("*").alias("n"), F.min(place).alias("one"), F.max(place).alias("other"), *first)
+        .where("one != other").drop("one", "other"), "matched-strings")
+    hits = join_spread(strings, matched, key, "n")
+    if keep_first:
+        hits = hits.where(F.struct("doc", "tag", "start") != F.col("first"))
+    return hits.select("doc", "tag", "start", (F.col("start") + length).alias("stop"))
+
+
 def segment_bytes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of wanted segments, cut from their documents."""
     per_doc = wanted.groupBy("doc", "tag").agg(
@@ -188,11 +225,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, keep_first: bool
     work = WorkTables(docs.sparkSession, "suffix-dedup")
     found = segment_rows(docs, length)
     place = F.xxhash64("doc", "tag", "start")
-    anchors = (found.groupBy("anchor")
-               .agg(F.min("segment").alias("low"), F.max("segment").alias("high"),
-                    F.min(place).alias("one"), F.max(place).alias("other"))
-               .where("one != other").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
-    repeated = work.save(found.join(anchors, "anchor"), "repeated")
+    anchors = work.save(
+        found.groupBy("anchor")
+        .agg(F.min("segment").alias("low"), F.max("segment").alias("high"),
+             F.min(place).alias("one"), F.max(place).alias("other"), F.count("*").alias("n"))
+        .where("one != other").select("anchor", (F.col("low") != F.col("high")).alias("mixed"), "n"), "anchors")
+    repeated = work.save(join_spread(found, anchors, ["anchor"], "n")
+                         .withColumn("crowded", F.col("n") > CROWD).drop("n"), "repeated")
     span = ["doc", "tag", "start", "stop"]
 
     # Around most repeated anchors all segments are equal, and so repeated whole.
@@ -200,13 +239,17 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, keep_first: bool
     rest = repeated.where("mixed") if not keep_first else repeated
     classes = work.save(
         rest.groupBy("anchor", "segment").agg(
-            F.min(F.struct(*span)).alias("first"), F.max("mixed").alias("mixed"),
-            (F.min(place) != F.max(place)).alias("whole")), "classes")
-    copies = rest.join(classes.where("whole").select("anchor", "segment", "first"), ["anchor", "segment"])
+            F.min(F.struct(*span)).alias("first"), F.max("mixed").alias("mixed"), F.max("crowded").alias("crowded"),
+            (F.min(place) != F.max(place)).alias("whole"), F.count("*").alias("n")), "classes")
+    copies = join_spread(rest.select("anchor", "segment", *span),
+                         classes.where("whole").select("anchor", "segment", "first", "n"), ["anchor", "segment"], "n")
     if keep_first:
         copies = copies.where(F.struct(*span) != F.col("first"))
-    bodies = segment_bytes(docs, classes.where("mixed").select("anchor", "segment", "first.*"))
-    partial = suffix_spans(bodies, length, keep_first)
+    differing = classes.where("mixed").select("anchor", "segment", "first.*", "crowded")
+    partial = suffix_spans(segment_bytes(docs, differing.where("not crowded")), length, keep_first)
+    crowded = differing.where("crowded")
+    if not crowded.isEmpty():
+        partial = partial.unionAll(crowded_spans(segment_bytes(docs, crowded), length, keep_first, work))
     spans = plain.select(span).unionAll(copies.select(span)).unionAll(partial)
     return cut_documents(docs, spans)
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from purchase_analytics.llm import line_dedup, near_dedup, substring_dedup, suffix_dedup
+from purchase_analytics.llm import common, line_dedup, near_dedup, substring_dedup, suffix_dedup
 from purchase_analytics.llm.common import original_id
 
 SCHEMA = "doc_id bigint, text string, n_lines string, kept string"
@@ -72,7 +72,11 @@ def test_frequent_lines_are_settled_across_partitions(docs, monkeypatch):
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
-def test_repeated_strings(docs, keep_first):
+@pytest.mark.parametrize("crowd", [10_000, 1])
+def test_repeated_strings(docs, keep_first, crowd, monkeypatch):
+    # Small limits let these few texts take the way of very frequent ones.
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
+    monkeypatch.setattr(common, "ROWS_TOGETHER", crowd)
     length, rows = 400, [(i, (t or "").encode()) for i, t in made_up_texts()]
     counts, seen, want = Counter(b[i:i + length] for _, b in rows for i in range(len(b) - length + 1)), set(), {}
     for doc, body in rows:
@@ -88,6 +92,26 @@ def test_repeated_strings(docs, keep_first):
         k: (t, n) for k, (t, n) in want.items()}
 
 
+@pytest.mark.parametrize("crowd", [10_000, 1])
+def test_a_repeated_row_is_no_second_copy(spark, crowd, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
+    text = " ".join(f"word{i * 7919 % 1000}" for i in range(90))
+    # Made-up texts that differ after 300 characters, so no string of 400 bytes is in both.
+    rows = [(1, text), (1, text), (2, text[:300] + text[300:].upper())]
+    found = suffix_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [r["n_removed"] or 0 for r in found.collect()] == [0, 0, 0]
+
+
+def test_frequent_keys_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_TOGETHER", 5)
+    rows = spark.range(1000).selectExpr("id", "if(id < 900, 0, id) as key")
+    keys = rows.where("key % 2 = 0").groupBy("key").count()
+    found = common.join_spread(rows, keys, ["key"], "count")
+    assert sorted(map(tuple, found.select("id", "key", "count").collect())) == sorted(
+        (i, 0, 900) if i < 900 else (i, i, 1) for i in range(1000) if i < 900 or i % 2 == 0)
+    assert common.join_spread(rows, keys.limit(0), ["key"], "count").count() == 0
+
+
 def test_chunks_survive_an_insertion_and_first_copies_stay(docs):
     passage = " ".join(f"word{i * 7919 % 1000}" for i in range(300)).encode()
     ends = substring_dedup.chunk_ends(passage, 32, 48, 2048)
@@ -157,6 +181,7 @@ def test_near_copies_form_the_exact_components(docs):
 
 @pytest.mark.parametrize("block", [300_000, 4_000])
 def test_copies_meet_through_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr(common, "ROWS_TOGETHER", block // 1_000)
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
     rng = random.Random(8)
     # Made-up copies, each like the original but not like one another.
