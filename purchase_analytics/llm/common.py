@@ -63,7 +63,7 @@ class WorkTables:
 ROWS_TOGETHER = 10_000
 
 
-def join_spread(rows: DataFrame, keys: DataFrame, on: list[str], size: str) -> DataFrame:
+def join_spread(rows: DataFrame, keys: DataFrame, on: list[str], size: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with stored ``keys``, dealing the rows of frequent keys out to several tasks.
 
     ``keys`` holds each value of ``on`` once, with the number of its rows in ``size``.
@@ -76,7 +76,7 @@ def join_spread(rows: DataFrame, keys: DataFrame, on: list[str], size: str) -> D
     dealt = rows.join(F.broadcast(frequent), on, "left").withColumn(
         "__part", F.pmod(F.xxhash64(*rows.columns), F.coalesce("__parts", F.lit(1))).cast("int")).drop("__parts")
     copies = keys.withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copies, [*on, "__part"]).drop("__part")
+    return dealt.join(copies, [*on, "__part"], how).drop("__part")
 
 
 def arrow_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema,

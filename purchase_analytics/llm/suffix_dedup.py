@@ -35,7 +35,7 @@ SPAN_SCHEMA = pa.schema([("doc", pa.int64()), ("tag", pa.int64()), ("start", pa.
 
 # Bytes of segments whose suffixes a task orders at once.
 ORDERED_BYTES = 8_000_000
-# Segments around one anchor beyond which their strings are grouped by name.
+# Differing segments around one anchor beyond which their strings are grouped by name.
 CROWD = 10_000
 
 
@@ -230,8 +230,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, keep_first: bool
         .agg(F.min("segment").alias("low"), F.max("segment").alias("high"),
              F.min(place).alias("one"), F.max(place).alias("other"), F.count("*").alias("n"))
         .where("one != other").select("anchor", (F.col("low") != F.col("high")).alias("mixed"), "n"), "anchors")
-    repeated = work.save(join_spread(found, anchors, ["anchor"], "n")
-                         .withColumn("crowded", F.col("n") > CROWD).drop("n"), "repeated")
+    repeated = work.save(join_spread(found, anchors, ["anchor"], "n").drop("n"), "repeated")
     span = ["doc", "tag", "start", "stop"]
 
     # Around most repeated anchors all segments are equal, and so repeated whole.
@@ -239,17 +238,20 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, keep_first: bool
     rest = repeated.where("mixed") if not keep_first else repeated
     classes = work.save(
         rest.groupBy("anchor", "segment").agg(
-            F.min(F.struct(*span)).alias("first"), F.max("mixed").alias("mixed"), F.max("crowded").alias("crowded"),
+            F.min(F.struct(*span)).alias("first"), F.max("mixed").alias("mixed"),
             (F.min(place) != F.max(place)).alias("whole"), F.count("*").alias("n")), "classes")
     copies = join_spread(rest.select("anchor", "segment", *span),
                          classes.where("whole").select("anchor", "segment", "first", "n"), ["anchor", "segment"], "n")
     if keep_first:
         copies = copies.where(F.struct(*span) != F.col("first"))
-    differing = classes.where("mixed").select("anchor", "segment", "first.*", "crowded")
-    partial = suffix_spans(segment_bytes(docs, differing.where("not crowded")), length, keep_first)
-    crowded = differing.where("crowded")
-    if not crowded.isEmpty():
-        partial = partial.unionAll(crowded_spans(segment_bytes(docs, crowded), length, keep_first, work))
+    differing = classes.where("mixed").select("anchor", "segment", "first.*")
+    crowds = work.save(differing.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWD), "crowds")
+    if crowds.isEmpty():
+        partial = suffix_spans(segment_bytes(docs, differing), length, keep_first)
+    else:
+        told = join_spread(differing, crowds, ["anchor"], "n", "left")
+        partial = suffix_spans(segment_bytes(docs, told.where("n is null")), length, keep_first).unionAll(
+            crowded_spans(segment_bytes(docs, told.where("n is not null")), length, keep_first, work))
     spans = plain.select(span).unionAll(copies.select(span)).unionAll(partial)
     return cut_documents(docs, spans)
 
