@@ -325,3 +325,26 @@ def test_forward_fill_share_matches_day_values(spark, sf0001):
         LEFT JOIN e ON e.purchase_id = r.purchase_id AND e.transaction_date = r.snapshot_date
         GROUP BY r.snapshot_date""").fetchall()
     assert got == normalize(want)
+
+
+def test_full_partitions_are_written_by_neighbouring_purchases(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "DAYS_PER_TASK", 3)
+    monkeypatch.setattr(C, "ROWS_PER_TASK", 60)
+    start, end = dt.date(2023, 3, 1), dt.date(2023, 3, 8)
+    names = [f"p{k:03}" for k in range(40)]
+    versions = [(p, start + dt.timedelta(days=d), f"b{d}") for k, p in enumerate(names) for d in (-5, k % 8) if d >= 0 or k % 2]
+    rows = spark.createDataFrame(versions, "purchase_id string, snapshot_date date, buyer_id string").select(
+        *[F.col(f.name) if f.name in ("purchase_id", "snapshot_date", "buyer_id") else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in C.SNAPSHOT_SCHEMA])
+    table = str(tmp_path / "full")
+    C.write_history(C.expand_full(rows, start, end), table, balance=False)
+    days = [start + dt.timedelta(days=d) for d in range(8)]
+    want = {(p, day, max((d, b) for q, d, b in versions if q == p and d <= day)[1])
+            for p in names for day in days if any(q == p and d <= day for q, d, _ in versions)}
+    stored = C.read_history(spark, table)
+    found = [tuple(r) for r in stored.select("purchase_id", "snapshot_date", "buyer_id").collect()]
+    assert len(found) == len(want) and set(found) == want
+    files = stored.groupBy("snapshot_date", F.input_file_name().alias("file")).agg(
+        F.min("purchase_id").alias("low"), F.max("purchase_id").alias("high")).orderBy("snapshot_date", "low").collect()
+    assert len(files) > len(days)
+    assert all(a["high"] < b["low"] for a, b in zip(files, files[1:]) if a["snapshot_date"] == b["snapshot_date"])
