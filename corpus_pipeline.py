@@ -69,9 +69,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A sampled segmentation of each document in SentencePiece ids."""
+    """Distinct sampled segmentations of each document in SentencePiece ids."""
     use_small_batches(spark)
-    return segmentation.encode_texts(docs, segmentation.Pieces(segmentation.default_model()), samples=1)
+    return segmentation.encode_texts(docs, segmentation.Pieces(segmentation.default_model()))
 
 
 STAGES = [

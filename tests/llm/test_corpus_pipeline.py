@@ -39,3 +39,9 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     last = left["benchmark decontamination"]
     assert 300 not in last and all(last[i] == clean[i] for i in clean)
     assert stage(spark, docs.limit(0), tables).count() == 0
+
+
+def test_encoding_samples_several_segmentations(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "several ways to cut a text into pieces", "en", "web", 38, "b", 7, "f")], DOCS)
+    rows = corpus_pipeline.encode(spark, docs, str(tmp_path)).collect()
+    assert [r["sample"] for r in rows] == [1, 2] and rows[0]["ids"] != rows[1]["ids"]
