@@ -23,7 +23,7 @@ from purchase_analytics.plans.reports import paid_amount
 from purchase_analytics.session import new_work_dir
 from purchase_analytics.sources.history_store import write_history
 from purchase_analytics.sources.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, nullable
-from purchase_analytics.sources.tables import path_exists, read_history, read_table
+from purchase_analytics.sources.tables import keep, path_exists, read_history, read_table
 
 FEEDS = ("purchase_feed", "item_feed", "extra_info_feed")
 ROW_KEY = ["purchase_id", "snapshot_date"]
@@ -71,42 +71,56 @@ def merge_deliveries(spark: SparkSession, feeds: list[DataFrame], late: list[Dat
     Returns one row per delivery: how many rows it brought, how many history rows it added
     and changed, from which date on, and what that did to the paid GMV of all purchases.
     ``earlier`` is the history before ``start``, which is read only. The rows that a delivery
-    adds or changes are also written to ``changes``, in a partition ``known_from`` of their
-    own, before they go into the history, so a merge that breaks off can be run again. Merging
-    the last delivery twice changes nothing.
+    adds or changes are written to ``changes``, in a partition ``known_from`` of their own.
+    Each delivery is compared with the history as the ones before it left it, and each date
+    of ``target`` is rewritten once, after the last one. Merging the last delivery twice
+    changes nothing.
+
+    Few purchases have late rows, so all else that is known of them is set aside first.
     """
-    arrivals = reduce(DataFrame.union, [rows.select("arrived_on") for rows in late])
-    sizes = ((arrivals if since is None else arrivals.filter(F.col("arrived_on") > F.lit(since)))
+    due = [rows if since is None else rows.filter(F.col("arrived_on") > F.lit(since)) for rows in late]
+    sizes = (reduce(DataFrame.union, [rows.select("arrived_on") for rows in due])
              .groupBy("arrived_on").count().orderBy("arrived_on").collect())
-
-    def stored():
-        return read_history(spark, target).filter(F.col("snapshot_date").between(F.lit(start), F.lit(end)))
-
-    def history():
-        return earlier.select(SNAPSHOT_COLUMNS).union(stored())
-
-    latest = history().groupBy("purchase_id").agg(F.max_by(paid_amount(), "snapshot_date").alias("amount"))
+    stored = read_history(spark, target).filter(F.col("snapshot_date").between(F.lit(start), F.lit(end)))
+    latest = (earlier.select(SNAPSHOT_COLUMNS).union(stored)
+              .groupBy("purchase_id").agg(F.max_by(paid_amount(), "snapshot_date").alias("amount")))
     total = latest.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY)).first()[0]
-    report = []
+    work = new_work_dir(spark, "late-events")
+    purchases = keep(reduce(DataFrame.union, [rows.select("purchase_id") for rows in due]).dropna().distinct(),
+                     f"{work}/purchases")
+    *feeds, earlier, first = [keep(rows.join(purchases, "purchase_id", "left_semi"), f"{work}/{name}")
+                              for name, rows in zip((*FEEDS, "earlier", "first"), (*feeds, earlier, stored))]
+    report, folders, current = [], [], first
     for delivery, late_rows in sizes:
-        folder = f"{changes}/known_from={delivery.isoformat()}"
-        changed_rows(feeds, late, earlier, stored(), delivery, start, end).write.mode("overwrite").parquet(folder)
-        found = spark.read.parquet(folder)
+        folders.append(f"{changes}/known_from={delivery.isoformat()}")
+        found = keep(changed_rows(feeds, late, earlier, current, delivery, start, end), folders[-1])
         count = found.agg(F.count_if("is_new").alias("added"), F.count_if(~F.col("is_new")).alias("changed"),
-                          F.min("snapshot_date").alias("first"), F.collect_set("snapshot_date").alias("dates")).first()
-        money = paid_gmv_change(history(), found).first()
-        if count["dates"]:
-            # A table can't be read while its partitions are replaced, so the new ones are built beside it.
-            kept = stored().filter(F.col("snapshot_date").isin(count["dates"])).join(found, ROW_KEY, "left_anti")
-            fresh = f"{new_work_dir(spark, 'late-events')}/dates"
-            kept.unionByName(found.drop("is_new")).write.parquet(fresh)
-            write_history(read_history(spark, fresh), target)
+                          F.min("snapshot_date").alias("first")).first()
+        money = paid_gmv_change(earlier.select(SNAPSHOT_COLUMNS).union(current.select(SNAPSHOT_COLUMNS)), found).first()
         report.append((delivery, late_rows, count["added"], count["changed"], count["first"],
                        total, total + money["net"], money["moved"]))
         total += money["net"]
+        newest = newest_changes(spark, changes, folders)
+        current = replace_rows(first, newest)
+    if folders:
+        dates = [r[0] for r in newest.select("snapshot_date").distinct().collect()]
+        if dates:
+            write_history(replace_rows(stored.filter(F.col("snapshot_date").isin(dates)), newest), target)
     return spark.createDataFrame(report, REPORT).coalesce(1)
 
 
+def newest_changes(spark: SparkSession, changes: str, folders: list[str]) -> DataFrame:
+    """For each history row that the deliveries in ``folders`` changed, what the last of them made of it."""
+    rows = spark.read.option("basePath", changes).parquet(*folders)
+    last = F.max_by(F.struct(*SNAPSHOT_COLUMNS), F.col("known_from").cast("date")).alias("row")
+    return rows.groupBy(*ROW_KEY).agg(last).select("row.*")
+
+
+def replace_rows(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The history with ``rows`` added, in place of those of the same purchase and date."""
+    return history.select(SNAPSHOT_COLUMNS).join(rows, ROW_KEY, "left_anti").select(SNAPSHOT_COLUMNS).unionByName(rows)
+
+
 def read_changes(spark: SparkSession, changes: str) -> DataFrame:
     """The rows that deliveries added or changed, with ``known_from``; none before the first delivery."""
     schema = nullable(SNAPSHOT_SCHEMA).add("known_from", "date")
@@ -141,11 +155,10 @@ def state_known_on(versions: DataFrame, day, known: dt.date | None) -> DataFrame
 def _merge_tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame, str]:
     """Backfill the feeds, then merge the late tables: report, history before, first rebuilt rows, changes."""
     work = new_work_dir(spark, "late-event-history")
-    target, first, changes = (f"{work}/{n}" for n in ("consolidated_purchase_daily", "first", "changes"))
+    target, changes = f"{work}/consolidated_purchase_daily", f"{work}/changes"
     earlier = read_table(spark, tables, "consolidated_purchase_daily").filter(F.col("snapshot_date") < F.lit(FIRST_DAY))
-    run_backfill_purchase_history(spark, tables).write.parquet(first)
-    rebuilt = read_history(spark, first)
-    write_history(rebuilt, target)
+    rebuilt = run_backfill_purchase_history(spark, tables)
+    write_history(rebuilt, target, balance=False)
     feeds = [read_table(spark, tables, name) for name in FEEDS]
     late = [read_table(spark, tables, f"late_{name}") for name in FEEDS]
     return merge_deliveries(spark, feeds, late, earlier, target, changes), earlier, rebuilt, changes

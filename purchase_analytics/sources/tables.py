@@ -104,6 +104,12 @@ def conform_feed(feed: DataFrame, name: str, complete: bool = True) -> DataFrame
     return feed.select(columns)
 
 
+def keep(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a folder and read them from there."""
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(nullable(rows.schema)).parquet(folder)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

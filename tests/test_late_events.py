@@ -112,3 +112,12 @@ def test_a_merge_rewrites_only_the_parts_it_must(spark, sf0001, tmp_path):
     assert len(before.items() - after.items()) == 1
     assert normalize(spark_rows(version_store.read_versions(spark, table))) == rows
     assert version_store.merge_events(spark, table, *feeds, one.limit(0)) == []
+
+
+def test_all_deliveries_rewrite_the_history_once(spark, sf0001, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(late_events, "write_history", lambda rows, *args, **named: written.append(rows.count()))
+    feeds, late = ([read_table(spark, sf0001, prefix + n) for n in FEEDS] for prefix in ("", "late_"))
+    earlier = read_table(spark, sf0001, "consolidated_purchase_daily")
+    report = late_events.merge_deliveries(spark, feeds, late, earlier, str(tmp_path / "none"), str(tmp_path / "changes"))
+    assert report.count() > 1 and len(written) == 1 and written[0] > 0
