@@ -134,8 +134,10 @@ def bitemporal_history(first: DataFrame, changes: DataFrame) -> DataFrame:
     changed, with ``known_from``. A NULL ``known_from`` means from the start, a NULL
     ``known_to`` until now.
     """
-    versions = first.select(SNAPSHOT_COLUMNS).distinct().withColumn("known_from", F.lit(None).cast("date")).unionByName(
+    versions = first.select(SNAPSHOT_COLUMNS).withColumn("known_from", F.lit(None).cast("date")).unionByName(
         changes.select(*SNAPSHOT_COLUMNS, F.col("known_from").cast("date")))
+    # Dealt out once, for both the removal of copies and the order of versions.
+    versions = versions.repartition(*ROW_KEY).distinct()
     later = Window.partitionBy(*ROW_KEY).orderBy("known_from")
     return versions.select(*ROW_KEY, "known_from", F.lead("known_from").over(later).alias("known_to"),
                            *[c for c in SNAPSHOT_COLUMNS if c not in ROW_KEY])
@@ -173,5 +175,6 @@ def run_bitemporal_purchase_history(spark: SparkSession, tables: str) -> DataFra
     """Every version of every history row, written to a table and read from it."""
     _, earlier, rebuilt, changes = _merge_tables(spark, tables)
     table = f"{new_work_dir(spark, 'bitemporal')}/purchase_history_versions"
-    bitemporal_history(earlier.unionByName(rebuilt), read_changes(spark, changes)).write.parquet(table)
+    bitemporal_history(earlier.unionByName(rebuilt), read_changes(spark, changes)) \
+        .write.option("compression", "zstd").parquet(table)
     return spark.read.parquet(table)

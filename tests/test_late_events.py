@@ -121,3 +121,10 @@ def test_all_deliveries_rewrite_the_history_once(spark, sf0001, tmp_path, monkey
     earlier = read_table(spark, sf0001, "consolidated_purchase_daily")
     report = late_events.merge_deliveries(spark, feeds, late, earlier, str(tmp_path / "none"), str(tmp_path / "changes"))
     assert report.count() > 1 and len(written) == 1 and written[0] > 0
+
+
+def test_versions_of_history_rows_are_dealt_out_once(spark):
+    first = spark.createDataFrame([], late_events.SNAPSHOT_SCHEMA)
+    versions = late_events.bitemporal_history(first, first.withColumn("known_from", F.lit(None).cast("date")))
+    plan = versions._jdf.queryExecution().sparkPlan().toString() + versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("AdaptiveSparkPlan")[-1].count("Exchange hashpartitioning") <= 1
