@@ -57,12 +57,11 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
         "_seg", F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)))
     order = [F.col("ts"), F.col("event_id"), F.col("_src"),
              *[F.col(c).asc_nulls_first() for c in STATE_FIELDS]]
-    order_key = F.struct(*[F.col(c) for c in ("ts", "event_id", "_src", *STATE_FIELDS)])
     segment = Window.partitionBy("purchase_id", "_seg")
     seq = segment.orderBy(*order)
     running = seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = events.select(
-        "purchase_id", "_seg", "ts", order_key.alias("_key"),
+        "purchase_id", "_seg", "ts",
         F.row_number().over(seq).alias("_k"),
         *[F.last(c, ignorenulls=True).over(running).alias(c) for c in STATE_FIELDS])
     # The state within a segment feeds two branches, and the versions below feed two more.
@@ -72,7 +71,7 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
 
     # State at the end of each segment, then carried into the segments after it.
     ends = (local.groupBy("purchase_id", "_seg")
-            .agg(F.max(F.struct("_key", *STATE_FIELDS)).alias("_end"))
+            .agg(F.max(F.struct("_k", *STATE_FIELDS)).alias("_end"))
             .select("purchase_id", "_seg", *[F.col("_end")[c].alias(c) for c in STATE_FIELDS]))
     before = Window.partitionBy("purchase_id").orderBy("_seg").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -82,7 +81,7 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
 
     joined = local.join(carry, ["purchase_id", "_seg"])
     state = joined.select(
-        "purchase_id", "_seg", "ts", "_key", "_k", "_has_prev",
+        "purchase_id", "_seg", "ts", "_k", "_has_prev",
         *[F.coalesce(F.col(c), F.col(f"_in_{c}")).alias(c) for c in STATE_FIELDS],
         F.when(F.col("_k") > 1, F.struct(*[
             F.coalesce(F.col("_prev")[c], F.col(f"_in_{c}")).alias(c) for c in STATE_FIELDS]))
@@ -91,7 +90,7 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
     changed = F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*STATE_FIELDS))
     kept = (state.filter(changed)
             .groupBy("purchase_id", "_seg", "ts")
-            .agg(F.max(F.struct("_key", *STATE_FIELDS)).alias("_v"))
+            .agg(F.max(F.struct("_k", *STATE_FIELDS)).alias("_v"))
             .select("purchase_id", "_seg", "ts", *[F.col("_v")[c].alias(c) for c in STATE_FIELDS])
             .checkpoint())
 

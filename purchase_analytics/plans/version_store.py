@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from purchase_analytics.plans.history import VERSION_COLUMNS, scd2_history
 from purchase_analytics.session import new_work_dir
-from purchase_analytics.sources.tables import read_table
+from purchase_analytics.sources.tables import keep, read_table
 
 # Small enough a part to rewrite for one purchase, and few enough parts to list.
 PARTS = 64
@@ -28,7 +28,7 @@ def part_of(purchase_id: Column, parts: int) -> Column:
 def write_versions(versions: DataFrame, table: str, parts: int = PARTS) -> None:
     """Write versions into the table, replacing the parts they belong to and no others."""
     (versions.select(*VERSION_COLUMNS, part_of(F.col("purchase_id"), parts).alias("part"))
-     .hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy("part").parquet(table))
 
 
@@ -50,10 +50,8 @@ def merge_events(spark: SparkSession, table: str, purchase_feed: DataFrame, extr
     fresh = scd2_history(*[feed.join(changed, "purchase_id", "left_semi") for feed in (purchase_feed, extra_feed)])
     kept = (spark.read.parquet(table).filter(F.col("part").isin(touched)).select(VERSION_COLUMNS)
             .join(changed, "purchase_id", "left_anti"))
-    # A table can't be read while its parts are replaced, so the new ones are built beside it.
-    staged = f"{new_work_dir(spark, 'versions')}/parts"
-    kept.unionByName(fresh).write.parquet(staged)
-    write_versions(spark.read.parquet(staged), table, parts)
+    # Spark writes the new parts beside the table and puts them in place once all are read and written.
+    write_versions(kept.unionByName(fresh), table, parts)
     return touched
 
 
@@ -63,6 +61,10 @@ def run_merge_late_events_into_versions(spark: SparkSession, tables: str) -> Dat
     feeds = [read_table(spark, tables, name) for name in ("purchase_feed", "extra_info_feed")]
     late = [read_table(spark, tables, f"late_{name}") for name in ("purchase_feed", "extra_info_feed")]
     write_versions(scd2_history(*feeds), table)
+    # Few purchases have late events; what else is known of them is set aside for all deliveries.
+    work = new_work_dir(spark, "late-purchases")
+    due = keep(reduce(DataFrame.union, [rows.select("purchase_id") for rows in late]).dropna().distinct(), f"{work}/due")
+    feeds = [keep(feed.join(due, "purchase_id", "left_semi"), f"{work}/{name}") for name, feed in zip(("purchases", "extra"), feeds)]
     days = reduce(DataFrame.union, [rows.select("arrived_on") for rows in late]).distinct().orderBy("arrived_on")
     for (day,) in days.collect():
         known = [feed.unionByName(rows.filter(F.col("arrived_on") <= F.lit(day)).drop("arrived_on"))

@@ -128,3 +128,13 @@ def test_versions_of_history_rows_are_dealt_out_once(spark):
     versions = late_events.bitemporal_history(first, first.withColumn("known_from", F.lit(None).cast("date")))
     plan = versions._jdf.queryExecution().sparkPlan().toString() + versions._jdf.queryExecution().executedPlan().toString()
     assert plan.split("AdaptiveSparkPlan")[-1].count("Exchange hashpartitioning") <= 1
+
+
+def test_deliveries_are_merged_from_the_late_purchases_alone(spark, sf0001, monkeypatch):
+    names = ("purchase_feed", "extra_info_feed")
+    late = {r[0] for n in names for r in read_table(spark, sf0001, f"late_{n}").select("purchase_id").collect()}
+    read = []
+    monkeypatch.setattr(version_store, "merge_events", lambda spark, table, purchases, extra, changed: read.append(
+        {r[0] for rows in (purchases, extra) for r in rows.select("purchase_id").collect()}))
+    version_store.run_merge_late_events_into_versions(spark, sf0001)
+    assert len(read) > 1 and all(purchases <= late for purchases in read)
