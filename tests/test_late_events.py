@@ -123,11 +123,10 @@ def test_all_deliveries_rewrite_the_history_once(spark, sf0001, tmp_path, monkey
     assert report.count() > 1 and len(written) == 1 and written[0] > 0
 
 
-def test_versions_of_history_rows_are_dealt_out_once(spark):
-    first = spark.createDataFrame([], late_events.SNAPSHOT_SCHEMA)
-    versions = late_events.bitemporal_history(first, first.withColumn("known_from", F.lit(None).cast("date")))
-    plan = versions._jdf.queryExecution().sparkPlan().toString() + versions._jdf.queryExecution().executedPlan().toString()
-    assert plan.split("AdaptiveSparkPlan")[-1].count("Exchange hashpartitioning") <= 1
+def test_versions_of_history_rows_are_dealt_out_once(spark, sf0001):
+    first = read_table(spark, sf0001, "consolidated_purchase_daily")
+    versions = late_events.bitemporal_history(first, first.withColumn("known_from", F.lit(dt.date(2023, 7, 3))))
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
 def test_deliveries_are_merged_from_the_late_purchases_alone(spark, sf0001, monkeypatch):
