@@ -107,28 +107,26 @@ def day_events(tagged: DataFrame) -> DataFrame:
     """One row per purchase and landing day with what that day's events say.
 
     A single aggregation picks the last purchase event and the last extra-info
-    event whole (``max_by`` over a struct, restricted to that feed's rows) and the
-    newest item time. It replaces a key union and three joins, and aggregates
-    partially before its one shuffle.
+    event whole (the greatest sort key, which holds all fields of its event) and the
+    newest item time. It replaces a key union and three joins.
+
+    Rows are dealt out by purchase alone, so the fill over a purchase's days finds
+    them together and in order, and needs no shuffle or sort of its own.
     """
     src = F.col("src")
-    payload = F.struct(*[F.col(c) for c in PURCHASE_FIELDS], F.col("ts"))
     p_order = event_order(F.col("ts"), F.col("event_id"), *[F.col(c) for c in PURCHASE_FIELDS])
     e_order = event_order(F.col("ts"), F.col("event_id"), F.col("subsidiary"))
-    picked = tagged.groupBy("purchase_id", "snapshot_date").agg(
-        F.max_by(payload, F.when(src == "p", p_order)).alias("_p"),
+    picked = tagged.repartition("purchase_id").groupBy("purchase_id", "snapshot_date").agg(
+        F.max(F.when(src == "p", p_order)).alias("_p"),
         F.max(F.when(src == "i", F.col("ts"))).alias("src_items_ts"),
-        F.max_by(F.struct("subsidiary", "ts"), F.when(src == "e", e_order)).alias("_e"))
+        F.max(F.when(src == "e", e_order)).alias("_e"))
+    purchase = {c: F.col(f"_p.tie{i}") for i, c in enumerate(PURCHASE_FIELDS)}
     return picked.select(
         "purchase_id", "snapshot_date",
-        F.col("_p.buyer_id").alias("buyer_id"),
-        F.col("_p.producer_id").alias("producer_id"),
-        F.col("_p.order_date").alias("order_date"),
-        F.col("_p.release_date").alias("release_date"),
-        F.col("_p.status").alias("status"),
-        is_paid_status(F.col("_p.status")).alias("is_paid"),
-        F.col("_e.subsidiary").alias("subsidiary"),
-        to_money(F.col("_p.purchase_value")).alias("gmv"),
+        *[purchase[c].alias(c) for c in ("buyer_id", "producer_id", "order_date", "release_date", "status")],
+        is_paid_status(purchase["status"]).alias("is_paid"),
+        F.col("_e.tie0").alias("subsidiary"),
+        to_money(purchase["purchase_value"]).alias("gmv"),
         F.col("_p.ts").alias("src_purchase_ts"),
         "src_items_ts",
         F.col("_e.ts").alias("src_extra_ts"))
@@ -142,10 +140,10 @@ def prior_state(history: DataFrame, keys: DataFrame | None, start, mode: str) ->
 
     For ``changes`` the lookup runs in two steps so the wide history columns
     are read only where needed: first the two key columns of the earlier
-    partitions are semi-joined to the purchases the range touches and reduced
-    to each purchase's prior date; then only the partitions holding one of
-    those dates (a list bounded by the number of days) are read in full and
-    matched on (purchase, date). Purchases are mostly touched soon after they
+    partitions and ``keys`` (which may repeat) are reduced in one aggregation to
+    the prior date of each purchase the range touches; then only the partitions
+    holding one of those dates (a list bounded by the number of days) are read in
+    full and matched on (purchase, date). Purchases are mostly touched soon after they
     are created, so a daily run reads recent partitions rather than the whole
     history.
     """
@@ -154,12 +152,16 @@ def prior_state(history: DataFrame, keys: DataFrame | None, start, mode: str) ->
         rows = history.filter(F.col("snapshot_date") == F.lit(start - dt.timedelta(days=1)))
     else:
         rows = history.filter(F.col("snapshot_date") < F.lit(start))
-    if keys is not None:
-        rows = rows.join(keys, "purchase_id", "left_semi")
-    if keys is not None and mode == "changes":
+    if keys is not None and mode != "changes":
+        rows = rows.join(keys.distinct(), "purchase_id", "left_semi")
+    elif keys is not None:
         checkpoint_root(history.sparkSession)
-        prior_dates = (rows.select("purchase_id", "snapshot_date").groupBy("purchase_id")
-                       .agg(F.max("snapshot_date").alias("snapshot_date"))
+        touched = keys.select("purchase_id", F.lit(None).cast("date").alias("snapshot_date"),
+                              F.lit(True).alias("touched"))
+        prior_dates = (rows.select("purchase_id", "snapshot_date", F.lit(False).alias("touched")).unionByName(touched)
+                       .groupBy("purchase_id")
+                       .agg(F.max("snapshot_date").alias("snapshot_date"), F.max("touched").alias("touched"))
+                       .filter(F.col("touched") & F.col("snapshot_date").isNotNull()).drop("touched")
                        .checkpoint())
         needed = [r[0] for r in prior_dates.select("snapshot_date").distinct().collect()]
         rows = (rows.filter(F.col("snapshot_date").isin(needed))
@@ -178,7 +180,20 @@ def carry_forward(events: DataFrame, seeds: DataFrame, mode: str, keep: tuple[st
     applying "today's value, else the prior row's" day after day. For
     ``adjacent`` the window restarts whenever a day is skipped. Further columns of the events
     to ``keep`` are NULL in the seed rows.
+
+    ``changes`` returns no seed rows: each purchase's one seed is joined to its filled rows,
+    which leaves the events as ``day_events`` dealt and sorted them.
     """
+    if mode == "changes":
+        w = (Window.partitionBy("purchase_id").orderBy("snapshot_date")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        filled = events.select("purchase_id", "snapshot_date",
+                               *[F.last(c, ignorenulls=True).over(w).alias(c) for c in BUSINESS_COLUMNS],
+                               *SOURCE_TS_COLUMNS, *keep)
+        known = seeds.select("purchase_id", *[F.col(c).alias(f"_{c}") for c in BUSINESS_COLUMNS])
+        return filled.join(known, "purchase_id", "left").select(
+            "purchase_id", "snapshot_date", F.lit(False).alias("_seed"),
+            *[F.coalesce(c, f"_{c}").alias(c) for c in BUSINESS_COLUMNS], *SOURCE_TS_COLUMNS, *keep)
     rows = (events.withColumn("_seed", F.lit(False))
             .unionByName(seeds.select(*SNAPSHOT_COLUMNS).withColumn("_seed", F.lit(True)),
                          allowMissingColumns=bool(keep)))
@@ -253,17 +268,18 @@ def consolidate(purchases: DataFrame, items: DataFrame, extra: DataFrame, histor
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     end = start if end is None else end
-    events = day_events(tag_feeds(purchases, items, extra, start, end))
+    tagged = tag_feeds(purchases, items, extra, start, end)
+    events = day_events(tagged)
     if state is not None and mode != "full":
         # The key count that sizes the state match and the fill both use the
         # events; store them once so the feeds are read once.
         checkpoint_root(events.sparkSession)
-        events = events.checkpoint()
-    keys = None if mode == "full" else events.select("purchase_id").distinct()
+        tagged = events = events.checkpoint()
+    keys = None if mode == "full" else tagged.select("purchase_id")
     if state is None:
         seeds = prior_state(history, keys, start, mode)
     else:
-        seeds = seeds_from_state(state, keys, start, mode)
+        seeds = seeds_from_state(state, keys if keys is None else keys.distinct(), start, mode)
     filled = carry_forward(events, seeds, mode)
     if mode == "full":
         out = expand_full(filled.drop("_seed"), start, end)

@@ -348,3 +348,12 @@ def test_full_partitions_are_written_by_neighbouring_purchases(spark, tmp_path,
         F.min("purchase_id").alias("low"), F.max("purchase_id").alias("high")).orderBy("snapshot_date", "low").collect()
     assert len(files) > len(days)
     assert all(a["high"] < b["low"] for a, b in zip(files, files[1:]) if a["snapshot_date"] == b["snapshot_date"])
+
+
+def test_events_are_dealt_out_once_for_the_last_event_and_the_fill(spark, sf0001):
+    feeds = [read_table(spark, sf0001, n) for n in ("purchase_feed", "item_feed", "extra_info_feed")]
+    events = C.day_events(C.tag_feeds(*feeds, C.FIRST_DAY, C.LAST_DAY))
+    no_history = F.broadcast(read_history(spark, None))
+    filled = C.carry_forward(events, no_history, "changes").filter(~F.col("_seed"))
+    assert filled._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert filled.count() == events.count() > 0
