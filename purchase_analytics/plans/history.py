merge_late_events_into_versions: put each purchase's events in order once

Symptom: Building the versioned history moved the same events between tasks many times, far more data than the feeds hold.
Evidence: Every purchase was cut into days, and states and versions were stored, shuffled and joined again to cross from day to day. On ten times sf0.1 the event log shows 730 MB shuffled; the profiler shows 72 MB on the small tables.
Fix: Sort a purchase's events once, in one task. Only purchases with more than 100,000 events are still spread over their days; finding them reads the purchase ids once more.
Effect: at 1 GB of input CPU 1491 -> 1147 s, shuffle 7.64 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.40 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 201 MB; at 6 GB of input CPU 5712 -> 4153 s, shuffle 62.56 -> 42.57 GB, spill 0.00 -> 0.00 GB, read 13.02 -> 13.29 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 1478 -> 1102 s, shuffle 7.68 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.38 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -20,6 +20,10 @@ STATE_FIELDS = ["buyer_id", "producer_id", "order_date", "release_date", "status
 VERSION_COLUMNS = ["purchase_id", "valid_from", "valid_to", "is_current", "buyer_id",
                    "producer_id", "order_date", "release_date", "status", "is_paid",
                    "subsidiary", "gmv"]
+# Ascending order puts NULL first.
+EVENT_ORDER = ["ts", "event_id", "_src", *STATE_FIELDS]
+# So many events of one purchase are sorted in one task with little memory.
+EVENTS_PER_TASK = 100_000
 
 
 def state_events(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
@@ -46,6 +50,53 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
     differs from before it (NULL equals NULL). Of versions beginning at the same
     instant only the last is kept.
 
+    The events of a purchase are dealt out once and put in order in one task. Purchases
+    with too many events for that are spread over their days (``versions_by_day``).
+    """
+    feeds = [feed.filter(F.col("purchase_id").isNotNull()) for feed in (purchase_feed, extra_feed)]
+    crowded = crowded_purchases(*feeds)
+    if crowded.isEmpty():
+        return versions_by_purchase(*feeds)
+    return (versions_by_purchase(*[feed.join(crowded, "purchase_id", "left_anti") for feed in feeds])
+            .unionByName(versions_by_day(*[feed.join(crowded, "purchase_id", "left_semi") for feed in feeds])))
+
+
+def crowded_purchases(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
+    """Purchases with more than ``EVENTS_PER_TASK`` events, resends included."""
+    checkpoint_root(purchase_feed.sparkSession)
+    return (purchase_feed.select("purchase_id").union(extra_feed.select("purchase_id"))
+            .groupBy("purchase_id").count().filter(F.col("count") > EVENTS_PER_TASK)
+            .select("purchase_id").checkpoint())
+
+
+def versions_by_purchase(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
+    """Versions of purchases whose events fit in one task each."""
+    events = state_events(purchase_feed, extra_feed)
+    # One order for all windows, so that the events are sorted once.
+    in_order = Window.partitionBy("purchase_id").orderBy(*EVENT_ORDER)
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = events.select("purchase_id", *EVENT_ORDER, F.struct(
+        *[F.last(c, ignorenulls=True).over(running).alias(c) for c in STATE_FIELDS]).alias("_state"))
+    changes = (states.withColumn("_before", F.lag("_state").over(in_order))
+               .filter(~F.col("_before").eqNullSafe(F.col("_state"))))
+    versions = (changes.withColumn("valid_to", F.lead("ts").over(in_order))
+                .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("ts")))
+                .select("purchase_id", "ts", "valid_to", "_state.*"))
+    return version_rows(versions)
+
+
+def version_rows(versions: DataFrame) -> DataFrame:
+    """Versions that begin at ``ts`` in the columns of the versioned history."""
+    return versions.select(
+        "purchase_id", F.col("ts").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        "buyer_id", "producer_id", "order_date", "release_date", "status",
+        is_paid_status(F.col("status")).alias("is_paid"), "subsidiary", "gmv")
+
+
+def versions_by_day(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
+    """Versions of purchases with very many events.
+
     Events are windowed per purchase and UTC day (a segment), never per purchase
     alone, so a purchase carrying a large share of all events is spread over as
     many tasks as it has days. What crosses segments is carried by small
@@ -55,10 +106,8 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
     """
     events = state_events(purchase_feed, extra_feed).withColumn(
         "_seg", F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)))
-    order = [F.col("ts"), F.col("event_id"), F.col("_src"),
-             *[F.col(c).asc_nulls_first() for c in STATE_FIELDS]]
     segment = Window.partitionBy("purchase_id", "_seg")
-    seq = segment.orderBy(*order)
+    seq = segment.orderBy(*EVENT_ORDER)
     running = seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = events.select(
         "purchase_id", "_seg", "ts",
@@ -103,11 +152,7 @@ def scd2_history(purchase_feed: DataFrame, extra_feed: DataFrame) -> DataFrame:
         "valid_to", F.coalesce(
             F.lead("ts").over(Window.partitionBy("purchase_id", "_seg").orderBy("ts")),
             F.col("_next")))
-    return versions.select(
-        "purchase_id", F.col("ts").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        "buyer_id", "producer_id", "order_date", "release_date", "status",
-        is_paid_status(F.col("status")).alias("is_paid"), "subsidiary", "gmv")
+    return version_rows(versions)
 
 
 def run_scd2_purchase_history(spark: SparkSession, tables: str) -> DataFrame:

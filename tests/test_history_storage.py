@@ -84,9 +84,11 @@ def test_scd2_matches_replay(spark, request, folder):
     assert got == want
 
 
-def test_scd2_carries_state_across_days(spark, tmp_path):
+@pytest.mark.parametrize("events_per_task", [H.EVENTS_PER_TASK, 5, 0], ids=["none crowded", "some", "all"])
+def test_scd2_carries_state_across_days(spark, tmp_path, monkeypatch, events_per_task):
     """One purchase spread over several days: carried fields, a day without a
     change, events at one instant, resends, an invalid value and NULL keys."""
+    monkeypatch.setattr(H, "EVENTS_PER_TASK", events_per_task)
     from purchase_analytics.sources.schemas import EXTRA_FEED_SCHEMA, PURCHASE_FEED_SCHEMA
 
     def ts(day, h, m=0, s=0, us=0):
@@ -128,6 +130,12 @@ def test_scd2_carries_state_across_days(spark, tmp_path):
     assert len(p1) == 4
 
 
+def test_events_of_a_purchase_are_dealt_out_once(spark, sf0001):
+    from purchase_analytics.sources.tables import read_table
+    versions = H.scd2_history(*[read_table(spark, sf0001, n) for n in ("purchase_feed", "extra_info_feed")])
+    assert versions._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(purchase_id") == 1
+
+
 STORAGE = [
     (S.run_read_snapshot_partition, S.READ_SNAPSHOT_PARTITION_SQL),
     (S.run_compact_snapshot_files, S.COMPACT_SNAPSHOT_FILES_SQL),
