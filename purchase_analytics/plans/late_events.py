@@ -65,7 +65,8 @@ def paid_gmv_change(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, feeds: list[DataFrame], late: list[DataFrame], earlier: DataFrame,
-                     target: str, changes: str, start=FIRST_DAY, end=LAST_DAY, since=None) -> DataFrame:
+                     target: str, changes: str, start=FIRST_DAY, end=LAST_DAY, since=None,
+                     history: DataFrame | None = None) -> DataFrame:
     """Merge the deliveries of late files after ``since`` into the history at ``target``, in order of arrival.
 
     Returns one row per delivery: how many rows it brought, how many history rows it added
@@ -76,12 +77,16 @@ def merge_deliveries(spark: SparkSession, feeds: list[DataFrame], late: list[Dat
     of ``target`` is rewritten once, after the last one. Merging the last delivery twice
     changes nothing.
 
+    With ``history`` given, the deliveries are merged into those rows instead, which stay as
+    they are where they are stored, and ``target`` becomes a table of the result.
+
     Few purchases have late rows, so all else that is known of them is set aside first.
     """
     due = [rows if since is None else rows.filter(F.col("arrived_on") > F.lit(since)) for rows in late]
     sizes = (reduce(DataFrame.union, [rows.select("arrived_on") for rows in due])
              .groupBy("arrived_on").count().orderBy("arrived_on").collect())
-    stored = read_history(spark, target).filter(F.col("snapshot_date").between(F.lit(start), F.lit(end)))
+    stored = read_history(spark, target) if history is None else history
+    stored = stored.filter(F.col("snapshot_date").between(F.lit(start), F.lit(end)))
     latest = (earlier.select(SNAPSHOT_COLUMNS).union(stored)
               .groupBy("purchase_id").agg(F.max_by(paid_amount(), "snapshot_date").alias("amount")))
     total = latest.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY)).first()[0]
@@ -90,7 +95,7 @@ def merge_deliveries(spark: SparkSession, feeds: list[DataFrame], late: list[Dat
                      f"{work}/purchases")
     *feeds, earlier, first = [keep(rows.join(purchases, "purchase_id", "left_semi"), f"{work}/{name}")
                               for name, rows in zip((*FEEDS, "earlier", "first"), (*feeds, earlier, stored))]
-    report, folders, current = [], [], first
+    report, folders, current, dates = [], [], first, []
     for delivery, late_rows in sizes:
         folders.append(f"{changes}/known_from={delivery.isoformat()}")
         found = keep(changed_rows(feeds, late, earlier, current, delivery, start, end), folders[-1])
@@ -106,6 +111,8 @@ def merge_deliveries(spark: SparkSession, feeds: list[DataFrame], late: list[Dat
         dates = [r[0] for r in newest.select("snapshot_date").distinct().collect()]
         if dates:
             write_history(replace_rows(stored.filter(F.col("snapshot_date").isin(dates)), newest), target)
+    if history is not None:
+        write_history(stored.filter(~F.col("snapshot_date").isin(dates)), target, balance=False)
     return spark.createDataFrame(report, REPORT).coalesce(1)
 
 
@@ -160,10 +167,9 @@ def _merge_tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFram
     target, changes = f"{work}/consolidated_purchase_daily", f"{work}/changes"
     earlier = read_table(spark, tables, "consolidated_purchase_daily").filter(F.col("snapshot_date") < F.lit(FIRST_DAY))
     rebuilt = run_backfill_purchase_history(spark, tables)
-    write_history(rebuilt, target, balance=False)
     feeds = [read_table(spark, tables, name) for name in FEEDS]
     late = [read_table(spark, tables, f"late_{name}") for name in FEEDS]
-    return merge_deliveries(spark, feeds, late, earlier, target, changes), earlier, rebuilt, changes
+    return merge_deliveries(spark, feeds, late, earlier, target, changes, history=rebuilt), earlier, rebuilt, changes
 
 
 def run_late_event_restatements(spark: SparkSession, tables: str) -> DataFrame:

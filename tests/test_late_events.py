@@ -123,6 +123,38 @@ def test_all_deliveries_rewrite_the_history_once(spark, sf0001, tmp_path, monkey
     assert report.count() > 1 and len(written) == 1 and written[0] > 0
 
 
+def test_each_date_of_the_merged_history_is_written_once(spark, sf0001, monkeypatch):
+    dates, tables = [], []
+
+    def write(rows, table, *args, **named):
+        dates.extend(r[0] for r in rows.select("snapshot_date").distinct().collect())
+        tables.append(table)
+        return write_history(rows, table, *args, **named)
+
+    monkeypatch.setattr(late_events, "write_history", write)
+    _, earlier, rebuilt, changes = late_events._merge_tables(spark, sf0001)
+    assert len(dates) == len(set(dates)) > 0
+    merged = late_events.read_history(spark, tables[0])
+    newest = {r[:2]: r for r in spark_rows(rebuilt)}
+    for r in sorted(late_events.read_changes(spark, changes).collect(), key=lambda r: r["known_from"]):
+        newest[r[:2]] = r[:-1]
+    assert normalize(spark_rows(merged)) == normalize(newest.values())
+
+
+@pytest.mark.parametrize("late_rows", [0, 1])
+def test_a_given_history_is_merged_into_a_new_table(spark, sf0001, tmp_path, late_rows):
+    """Dates that no delivery changes are in the new table as well."""
+    feeds = [read_table(spark, sf0001, n) for n in FEEDS]
+    late = [read_table(spark, sf0001, f"late_{n}").limit(late_rows if n == FEEDS[0] else 0) for n in FEEDS]
+    earlier = read_table(spark, sf0001, "consolidated_purchase_daily").filter(F.col("snapshot_date") < F.lit(C.FIRST_DAY))
+    rebuilt = C.run_backfill_purchase_history(spark, sf0001)
+    write_history(rebuilt, str(tmp_path / "in_place"))
+    late_events.merge_deliveries(spark, feeds, late, earlier, str(tmp_path / "in_place"), str(tmp_path / "a"))
+    late_events.merge_deliveries(spark, feeds, late, earlier, str(tmp_path / "new"), str(tmp_path / "b"), history=rebuilt)
+    got, want = (normalize(spark_rows(late_events.read_history(spark, str(tmp_path / n)))) for n in ("new", "in_place"))
+    assert got == want
+
+
 def test_versions_of_history_rows_are_dealt_out_once(spark, sf0001):
     first = read_table(spark, sf0001, "consolidated_purchase_daily")
     versions = late_events.bitemporal_history(first, first.withColumn("known_from", F.lit(dt.date(2023, 7, 3))))
